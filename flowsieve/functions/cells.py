@@ -70,3 +70,43 @@ def binary_label(col: Column, positive: str = POSITIVE_CLASS) -> Column:
     A null class gives 0.
     """
     return F.coalesce((col == F.lit(positive)).cast("int"), F.lit(0))
+
+
+# SQL-text forms of the expressions above. Wide tables need one expression per
+# column; building them as SQL text lets Spark parse each whole expression in one
+# call instead of one driver round trip per function.
+
+
+def sql_name(name: str) -> str:
+    """Backtick-quoted column reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_is_missing(name: str, dtype: T.DataType) -> str:
+    """SQL text of :func:`is_missing`."""
+    c = sql_name(name)
+    if is_non_finite_type(dtype):
+        return f"({c} IS NULL OR isnan({c}) OR abs({c}) = double('inf'))"
+    return f"({c} IS NULL)"
+
+
+def sql_value(name: str, dtype: T.DataType) -> str:
+    """SQL text of the single typed value field of :func:`value_key` for this column."""
+    c = sql_name(name)
+    if isinstance(dtype, _INTEGRAL):
+        return f"CAST({c} AS BIGINT)"
+    if is_non_finite_type(dtype):
+        return (
+            f"CASE WHEN {sql_is_missing(name, dtype)} THEN CAST(NULL AS DOUBLE) "
+            f"WHEN {c} = 0 THEN 0.0D ELSE CAST({c} AS DOUBLE) END"
+        )
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return f"to_json({c})"
+    if isinstance(dtype, T.BinaryType):
+        return f"hex({c})"
+    return f"CAST({c} AS STRING)"
+
+
+def sql_string_literal(text: str) -> str:
+    """A SQL string literal for arbitrary text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

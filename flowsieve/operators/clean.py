@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.cells import is_missing
+from flowsieve.functions.cells import sql_is_missing
 from flowsieve.operators.profile import profile_stats
 from flowsieve.schema import LABEL_COLUMN, quote
 
@@ -124,13 +124,9 @@ def drop_incomplete_rows(df: DataFrame, subset: Iterable[str] | None = None) ->
     """
     subset = list(subset) if subset is not None else df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
-    conds = [~is_missing(F.col(quote(c)), types[c]) for c in subset]
-    if not conds:
+    if not subset:
         return df
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond & c
-    return df.where(cond)
+    return df.where(" AND ".join(f"NOT {sql_is_missing(c, types[c])}" for c in subset))
 
 
 def apply_cleaning(df: DataFrame, plan: CleaningPlan) -> DataFrame:

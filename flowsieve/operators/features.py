@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.functions.cells import binary_label, is_missing
+from flowsieve.functions.cells import binary_label, sql_is_missing, sql_name, sql_string_literal
 from flowsieve.schema import FEATURE_COLUMNS, LABEL_COLUMN, quote
 
 MOMENT_COLUMNS = ["n", "mean", "variance", "vmin", "vmax"]
@@ -34,10 +34,9 @@ def labelled_features(
 def complete_feature_rows(df: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Rows with no missing value (null, NaN or infinity) in any feature; repeats kept."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    cond = F.lit(True)
-    for c in features:
-        cond = cond & ~is_missing(F.col(quote(c)), types[c])
-    return df.where(cond)
+    if not features:
+        return df
+    return df.where(" AND ".join(f"NOT {sql_is_missing(c, types[c])}" for c in features))
 
 
 def _array(exprs: list[Column], names: Sequence[str]) -> Column:
@@ -57,11 +56,9 @@ def assemble_features(
 
     Rows with a null or NaN feature are left out; infinities are kept as values.
     """
-    cond = F.lit(True)
-    for c in features:
-        v = F.col(quote(c)).cast("double")
-        cond = cond & v.isNotNull() & ~F.isnan(v)
-    rows = df.where(cond)
+    rows = df.where(" AND ".join(
+        f"CAST({sql_name(c)} AS DOUBLE) IS NOT NULL AND NOT isnan(CAST({sql_name(c)} AS DOUBLE))" for c in features
+    )) if features else df
     return rows.select(
         binary_label(F.col(quote(label_col))).alias("label"),
         _array([F.col(quote(c)).cast("double") for c in features], features),
@@ -128,28 +125,22 @@ def class_moments(
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(features):
-        x = F.col(quote(c)).cast("double")
+        x = f"CAST({sql_name(c)} AS DOUBLE)"
         aggs += [
-            F.avg(x).alias(f"_m{i}"),
-            F.var_pop(x).alias(f"_v{i}"),
-            F.min(x).alias(f"_lo{i}"),
-            F.max(x).alias(f"_hi{i}"),
+            F.expr(f"avg({x})").alias(f"_m{i}"),
+            F.expr(f"var_pop({x})").alias(f"_v{i}"),
+            F.expr(f"min({x})").alias(f"_lo{i}"),
+            F.expr(f"max({x})").alias(f"_hi{i}"),
         ]
     wide = df.groupBy(*keys, label_col).agg(*aggs)
-    cells = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.lit(i + 1).alias("position"),
-            F.col(f"_m{i}").alias("mean"),
-            F.col(f"_v{i}").alias("variance"),
-            F.col(f"_lo{i}").alias("vmin"),
-            F.col(f"_hi{i}").alias("vmax"),
-        )
+    cells = ", ".join(
+        f"named_struct('feature', {sql_string_literal(c)}, 'position', {i + 1}, 'mean', _m{i}, "
+        f"'variance', _v{i}, 'vmin', _lo{i}, 'vmax', _hi{i})"
         for i, c in enumerate(features)
-    ]
-    return wide.select(*keys, F.col(label_col).alias("label"), F.col("_n").alias("n"), F.inline(F.array(*cells))).select(
-        *keys, "feature", "position", "label", "n", "mean", "variance", "vmin", "vmax"
     )
+    return wide.selectExpr(
+        *[sql_name(k) for k in keys], f"{sql_name(label_col)} AS label", "_n AS n", f"inline(array({cells}))"
+    ).select(*keys, "feature", "position", "label", "n", "mean", "variance", "vmin", "vmax")
 
 
 def merge_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:

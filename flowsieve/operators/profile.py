@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flowsieve.functions.cells import is_missing, is_non_finite_type, normalized_double, value_key
+from flowsieve.functions.cells import (
+    is_missing,
+    is_non_finite_type,
+    normalized_double,
+    sql_is_missing,
+    sql_name,
+    sql_string_literal,
+    sql_value,
+)
 from flowsieve.schema import quote
 
 PROFILE_SCHEMA = "position int, column_name string"
@@ -31,7 +39,8 @@ def column_list(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def _name_of(position: Column, names: list[str]) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in names]), position)
+    lookup = F.expr("array(" + ", ".join(sql_string_literal(n) for n in names) + ")")
+    return F.element_at(lookup, position)
 
 
 def _kind(dtype: T.DataType) -> str:
@@ -43,18 +52,15 @@ def _kind(dtype: T.DataType) -> str:
 
 
 def _typed_cells(df: DataFrame, kind: str, fields: list[tuple[int, T.StructField]]) -> DataFrame:
-    """Unpivot the columns of one value kind to ``(position, value)`` rows.
+    """Unpivot the columns of one value kind to ``(position, v)`` rows.
 
     One typed array per row is exploded, so the grouping key that follows is a
     single primitive column; the scan reads only these columns.
     """
-    values = []
-    for _, f in fields:
-        key = value_key(F.col(quote(f.name)), f.dataType)
-        values.append(key[kind])
-    positions = F.array(*[F.lit(i) for i, _ in fields])
-    cells = df.select(F.posexplode(F.array(*values)).alias("k", "v"))
-    return cells.select(F.element_at(positions, F.col("k") + 1).alias("position"), "v")
+    values = ", ".join(sql_value(f.name, f.dataType) for _, f in fields)
+    positions = ", ".join(str(i) for i, _ in fields)
+    cells = df.selectExpr(f"posexplode(array({values})) AS (k, v)")
+    return cells.selectExpr(f"element_at(array({positions}), k + 1) AS position", "v")
 
 
 def value_frequencies(df: DataFrame) -> DataFrame:
@@ -90,6 +96,22 @@ def value_frequencies(df: DataFrame) -> DataFrame:
     return out
 
 
+def value_cells(df: DataFrame) -> DataFrame:
+    """Every cell of ``df`` as ``(position, i, d, s)`` from a single unpivot of all columns.
+
+    Used where one source must feed one aggregate (a stream); batch profiling
+    unpivots per value kind instead.
+    """
+    cells = []
+    for i, f in enumerate(df.schema.fields, 1):
+        v = sql_value(f.name, f.dataType)
+        kind = _kind(f.dataType)
+        parts = {k: ("CAST(NULL AS BIGINT)" if k == "i" else "CAST(NULL AS DOUBLE)" if k == "d" else "CAST(NULL AS STRING)") for k in "ids"}
+        parts[kind] = v
+        cells.append(f"named_struct('position', {i}, 'i', {parts['i']}, 'd', {parts['d']}, 's', {parts['s']})")
+    return df.selectExpr("inline(array(" + ", ".join(cells) + "))")
+
+
 def key_text(i: Column, d: Column, s: Column) -> Column:
     """Text of a value held in one of the typed columns i, d, s (null when all are null)."""
     return F.coalesce(i.cast("string"), d.cast("string"), s)
@@ -196,6 +218,16 @@ def _wide_to_long(wide: DataFrame, names: list[str], fields: dict[str, list[Colu
     return wide.select(*[c for c in wide.columns if c.startswith("_g_")], F.inline(F.array(*structs)))
 
 
+def _sql_wide_to_long(wide: DataFrame, names: list[str], fields: dict[str, list[str]]) -> DataFrame:
+    """One row per column from a one-row aggregate whose columns are named in ``fields``."""
+    structs = []
+    for i, n in enumerate(names):
+        parts = [f"'position', {i + 1}", f"'column_name', {sql_string_literal(n)}"]
+        parts += [f"'{k}', {sql_name(cols[i])}" for k, cols in fields.items()]
+        structs.append("named_struct(" + ", ".join(parts) + ")")
+    return wide.selectExpr("inline(array(" + ", ".join(structs) + "))")
+
+
 def missing_rates(df: DataFrame) -> DataFrame:
     """Share of missing cells per column, from one global aggregate (no unpivot).
 
@@ -203,18 +235,10 @@ def missing_rates(df: DataFrame) -> DataFrame:
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.sum(is_missing(F.col(quote(f.name)), f.dataType).cast("bigint")).alias(f"_m{i}")
-        for i, f in enumerate(fields, 1)
+        F.expr(f"count_if({sql_is_missing(f.name, f.dataType)})").alias(f"_m{i}") for i, f in enumerate(fields, 1)
     ]
     wide = df.agg(*aggs)
-    long = _wide_to_long(
-        wide,
-        df.columns,
-        {
-            "missing": [F.coalesce(F.col(f"_m{i}"), F.lit(0)).cast("bigint") for i in range(1, len(fields) + 1)],
-            "rows": [F.col("_rows")] * len(fields),
-        },
-    )
+    long = _sql_wide_to_long(wide, df.columns, {"missing": [f"_m{i}" for i in range(1, len(fields) + 1)], "rows": ["_rows"] * len(fields)})
     return long.select(
         "column_name",
         "missing",
@@ -230,26 +254,26 @@ def missing_breakdown(df: DataFrame) -> DataFrame:
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    kinds: dict[str, list[Column]] = {"nulls": [], "nans": [], "pos_inf": [], "neg_inf": []}
+    kinds: dict[str, list[str]] = {"rows": [], "nulls": [], "nans": [], "pos_inf": [], "neg_inf": []}
     for i, f in enumerate(fields, 1):
-        c = F.col(quote(f.name))
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        kinds["nulls"].append(F.col(f"_n{i}"))
+        c = sql_name(f.name)
+        aggs.append(F.expr(f"count_if({c} IS NULL)").alias(f"_n{i}"))
+        kinds["rows"].append("_rows")
+        kinds["nulls"].append(f"_n{i}")
         if is_non_finite_type(f.dataType):
             aggs += [
-                F.count_if(F.isnan(c)).alias(f"_nan{i}"),
-                F.count_if(c == F.lit(float("inf"))).alias(f"_pi{i}"),
-                F.count_if(c == F.lit(float("-inf"))).alias(f"_ni{i}"),
+                F.expr(f"count_if(isnan({c}))").alias(f"_nan{i}"),
+                F.expr(f"count_if({c} = double('inf'))").alias(f"_pi{i}"),
+                F.expr(f"count_if({c} = double('-inf'))").alias(f"_ni{i}"),
             ]
-            kinds["nans"].append(F.col(f"_nan{i}"))
-            kinds["pos_inf"].append(F.col(f"_pi{i}"))
-            kinds["neg_inf"].append(F.col(f"_ni{i}"))
+            kinds["nans"].append(f"_nan{i}")
+            kinds["pos_inf"].append(f"_pi{i}")
+            kinds["neg_inf"].append(f"_ni{i}")
         else:
             for k in ("nans", "pos_inf", "neg_inf"):
-                kinds[k].append(F.lit(0).cast("bigint"))
-    wide = df.agg(*aggs)
-    kinds = {"rows": [F.col("_rows")] * len(fields), **kinds}
-    long = _wide_to_long(wide, df.columns, kinds)
+                kinds[k].append("_zero")
+    wide = df.agg(*aggs).withColumn("_zero", F.lit(0).cast("bigint"))
+    long = _sql_wide_to_long(wide, df.columns, kinds)
     return long.select("column_name", "rows", "nulls", "nans", "pos_inf", "neg_inf")
 
 

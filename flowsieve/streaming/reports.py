@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.cells import binary_label, is_missing, value_key
+from flowsieve.functions.cells import binary_label, sql_is_missing
 from flowsieve.functions.times import event_time_to_wall, parse_capture_time, wall_to_event_time
 from flowsieve.operators.metrics import metrics_long, normalized_prediction
-from flowsieve.operators.profile import key_text
-from flowsieve.schema import POSITIVE_CLASS, quote
+from flowsieve.operators.profile import key_text, value_cells
+from flowsieve.schema import POSITIVE_CLASS
 from flowsieve.streaming.sink import latest_state, run_update_query, stream_table
 
 WATERMARK = "48 hours"
@@ -101,7 +101,7 @@ def missing_rates(spark: SparkSession, flows_path: str, work_dir: str) -> DataFr
     fields = src.schema.fields
     agg = src.agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.sum(is_missing(F.col(quote(f.name)), f.dataType).cast("bigint")).alias(f"m{i}") for i, f in enumerate(fields)],
+        *[F.expr(f"count_if({sql_is_missing(f.name, f.dataType)})").alias(f"m{i}") for i, f in enumerate(fields)],
     )
     run_update_query(agg, work_dir)
     state = latest_state(spark, work_dir, agg.schema, [])
@@ -123,13 +123,8 @@ def column_profile(spark: SparkSession, flows_path: str, work_dir: str) -> DataF
     """
     src = stream_table(spark, flows_path)
     fields = src.schema.fields
-    cells = [
-        F.struct(F.lit(i).alias("position"), value_key(F.col(quote(f.name)), f.dataType).alias("key"))
-        for i, f in enumerate(fields, 1)
-    ]
     freq = (
-        src.select(F.inline(F.array(*cells)))
-        .select("position", "key.i", "key.d", "key.s")
+        value_cells(src)
         .groupBy("position", "i", "d", "s")
         .agg(F.count(F.lit(1)).alias("count"))
     )
