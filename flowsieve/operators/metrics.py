@@ -124,3 +124,55 @@ def by_label(confusion: DataFrame, keys: Sequence[str], metric: str, value_name:
         F.struct(F.lit(c).alias("class"), F.col(f"`{metric} - {c}`").alias(value_name)) for c in CLASSES
     ]
     return wide.select(*keys, F.inline(F.array(*cells)))
+
+
+# Reference SQL (DuckDB) over a ``prediction_log`` view: per run, fold and class,
+# the counts s, tp and p, then the per-fold sums the metrics need.
+FOLD_CLASS_STATS_SQL = """
+WITH cells AS (
+    SELECT run_id, fold, label, prediction + 0.0 AS prediction, count(*) AS n
+    FROM prediction_log GROUP BY run_id, fold, label, prediction + 0.0
+),
+cls AS (
+    SELECT run_id, fold, c, sum(s) AS s, sum(tp) AS tp, sum(p) AS p FROM (
+        SELECT run_id, fold, CAST(label AS DOUBLE) AS c, n AS s,
+               CASE WHEN CAST(label AS DOUBLE) = prediction THEN n ELSE 0 END AS tp, 0 AS p FROM cells
+        UNION ALL
+        SELECT run_id, fold, prediction AS c, 0 AS s, 0 AS tp, n AS p FROM cells
+    ) GROUP BY run_id, fold, c
+),
+f AS (
+    SELECT run_id, fold, CAST(sum(s) AS DOUBLE) AS n,
+           CAST(sum(CASE WHEN s > 0 THEN tp ELSE 0 END) AS DOUBLE) AS tp_sum,
+           sum(CASE WHEN s > 0 THEN s * CASE WHEN p > 0 THEN CAST(tp AS DOUBLE) / p ELSE 0.0 END ELSE 0.0 END) AS wp,
+           sum(CASE WHEN s > 0 THEN s * 2.0 * tp / (s + p) ELSE 0.0 END) AS wf
+    FROM cls GROUP BY run_id, fold
+),
+k AS (SELECT * FROM (VALUES (0), (1)) AS t(c)),
+bl AS (
+    SELECT f.run_id, f.fold, CAST(k.c AS INTEGER) AS class, cls.s, cls.tp, cls.p
+    FROM f CROSS JOIN k
+    LEFT JOIN cls ON cls.run_id = f.run_id AND cls.fold = f.fold AND cls.c = k.c
+)
+"""
+
+CONFUSION_COUNTS_SQL = """
+SELECT run_id, fold, label, prediction + 0.0 AS prediction, count(*) AS rows
+FROM prediction_log GROUP BY run_id, fold, label, prediction + 0.0
+"""
+
+ACCURACY_SQL = FOLD_CLASS_STATS_SQL + "SELECT run_id, fold, tp_sum / n AS accuracy FROM f"
+WEIGHTED_PRECISION_SQL = FOLD_CLASS_STATS_SQL + "SELECT run_id, fold, wp / n AS weighted_precision FROM f"
+WEIGHTED_RECALL_SQL = FOLD_CLASS_STATS_SQL + "SELECT run_id, fold, tp_sum / n AS weighted_recall FROM f"
+WEIGHTED_F1_SQL = FOLD_CLASS_STATS_SQL + "SELECT run_id, fold, wf / n AS weighted_f1 FROM f"
+PRECISION_BY_LABEL_SQL = FOLD_CLASS_STATS_SQL + """
+SELECT run_id, fold, class,
+       CASE WHEN coalesce(s, 0) > 0 THEN CASE WHEN p > 0 THEN CAST(tp AS DOUBLE) / p ELSE 0.0 END END AS precision
+FROM bl
+"""
+RECALL_BY_LABEL_SQL = FOLD_CLASS_STATS_SQL + """
+SELECT run_id, fold, class, CASE WHEN coalesce(s, 0) > 0 THEN CAST(tp AS DOUBLE) / s END AS recall FROM bl
+"""
+F1_BY_LABEL_SQL = FOLD_CLASS_STATS_SQL + """
+SELECT run_id, fold, class, CASE WHEN coalesce(s, 0) > 0 THEN 2.0 * tp / (s + p) END AS f1 FROM bl
+"""

@@ -27,7 +27,7 @@ from flowsieve.functions.cells import (
     sql_string_literal,
     sql_value,
 )
-from flowsieve.schema import quote
+from flowsieve.schema import FLOW_COLUMNS, quote
 
 PROFILE_SCHEMA = "position int, column_name string"
 
@@ -335,3 +335,20 @@ def approx_quantiles_by_label(
     return wide.select(F.col("_g_label").alias("label"), F.inline(F.array(*cells))).select(
         "column_name", "label", "n", "q01", "q25", "q50", "q75", "q99"
     )
+
+
+def _missing_rates_sql(table: str, columns: list[str]) -> str:
+    from flowsieve.schema import DOUBLE_COLUMNS
+
+    parts = []
+    for c in columns:
+        cond = f'"{c}" IS NULL' + (f' OR isnan("{c}") OR isinf("{c}")' if c in DOUBLE_COLUMNS else "")
+        parts.append(
+            f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {cond}) AS missing, count(*) AS n FROM {table}"
+        )
+    body = "\nUNION ALL ".join(parts)
+    return f"SELECT column_name, missing, CAST(missing AS DOUBLE) / n AS missing_share FROM (\n{body}\n)"
+
+
+# Reference SQL (DuckDB) over a ``flow_records`` view: missing cells per column.
+MISSING_RATES_SQL = _missing_rates_sql("flow_records", FLOW_COLUMNS)

@@ -59,3 +59,26 @@ def sensor_daily_files(capture_files: DataFrame, lines: DataFrame) -> DataFrame:
         F.count_distinct("file_id").alias("files"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
     )
+
+
+# Reference SQL (DuckDB) over ``capture_files`` and ``flow_csv_lines`` views.
+FILE_REGISTER_AUDIT_SQL = """
+WITH reg AS (
+    SELECT file_id, count(*) AS registrations, min(dataset) AS dataset, min(capture_date) AS capture_date,
+           min(lower(trim(sensor))) AS sensor, min(uploaded_at) AS uploaded_at, min(file_name) AS file_name
+    FROM capture_files GROUP BY file_id
+),
+l AS (SELECT file_id, count(*) AS lines FROM flow_csv_lines GROUP BY file_id)
+SELECT reg.file_id, dataset, capture_date, registrations, sensor,
+       (epoch_us(uploaded_at) - epoch_us(CAST(capture_date AS TIMESTAMP))) / 3.6e9 AS delay_h,
+       CAST(coalesce(l.lines, 0) AS BIGINT) AS lines, suffix(file_name, '.CSV') AS upper_suffix
+FROM reg LEFT JOIN l USING (file_id)
+"""
+
+SENSOR_DAILY_FILES_SQL = """
+WITH f AS (SELECT DISTINCT file_id, dataset, lower(trim(sensor)) AS sensor, capture_date FROM capture_files),
+l AS (SELECT file_id, count(*) AS lines FROM flow_csv_lines GROUP BY file_id)
+SELECT dataset, sensor, capture_date, count(DISTINCT file_id) AS files,
+       CAST(coalesce(sum(l.lines), 0) AS BIGINT) AS lines
+FROM f LEFT JOIN l USING (file_id) GROUP BY dataset, sensor, capture_date
+"""

@@ -132,3 +132,46 @@ def scored_flow_coverage(predictions: DataFrame, runs: DataFrame, flow_tables: d
     return per_run.select(
         "run_id", "dataset", "scored", "matched", (F.col("matched") / F.col("scored")).alias("match_share")
     )
+
+
+# Reference SQL (DuckDB) over ``prediction_log`` and ``validation_runs`` views.
+FOLD_BALANCE_SQL = """
+SELECT run_id, fold, count(*) AS rows,
+       count(*) FILTER (WHERE label = 1) AS positives,
+       CAST(count(*) FILTER (WHERE label = 1) AS DOUBLE) / count(*) AS positive_share,
+       count(*) FILTER (WHERE prediction = 1.0) AS predicted_positive,
+       min(label) = max(label) AS single_class
+FROM prediction_log GROUP BY run_id, fold
+"""
+
+RUN_SUMMARY_SQL = """
+WITH p AS (
+    SELECT run_id, count(*) AS n, count(DISTINCT fold) AS folds_seen,
+           sum(CASE WHEN CAST(label AS DOUBLE) = prediction THEN 1 ELSE 0 END) AS ok
+    FROM prediction_log GROUP BY run_id
+)
+SELECT r.run_id, r.model_name, r.dataset, r.folds, r.seed,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS rows_scored,
+       CAST(coalesce(p.folds_seen, 0) AS INTEGER) AS folds_seen,
+       (epoch_us(r.finished_at) - epoch_us(r.started_at)) / 1e6 AS duration_s,
+       r.finished_at IS NOT NULL AND coalesce(p.folds_seen, 0) = r.folds AS complete,
+       CASE WHEN p.n > 0 THEN CAST(p.ok AS DOUBLE) / p.n END AS accuracy
+FROM validation_runs r LEFT JOIN p USING (run_id)
+"""
+
+SCORED_FLOW_COVERAGE_SQL = """
+WITH p AS (SELECT run_id, flow_id, count(*) AS n FROM prediction_log GROUP BY run_id, flow_id),
+k AS (
+    SELECT DISTINCT 'main_capture' AS dataset, flow_id FROM flow_records
+    UNION SELECT DISTINCT 'skewed_capture' AS dataset, flow_id FROM imbalanced_flows
+),
+j AS (
+    SELECT p.run_id, r.dataset, p.n, k.flow_id IS NOT NULL AS hit
+    FROM p LEFT JOIN validation_runs r USING (run_id)
+    LEFT JOIN k ON k.dataset = r.dataset AND k.flow_id = p.flow_id
+)
+SELECT run_id, min(dataset) AS dataset, CAST(sum(n) AS BIGINT) AS scored,
+       CAST(sum(CASE WHEN hit THEN n ELSE 0 END) AS BIGINT) AS matched,
+       CAST(sum(CASE WHEN hit THEN n ELSE 0 END) AS DOUBLE) / sum(n) AS match_share
+FROM j GROUP BY run_id
+"""

@@ -167,3 +167,56 @@ def describe_table(df: DataFrame) -> DataFrame:
     return counted.select(F.inline(F.array(*cells)), F.lit(len(names)).alias("column_count"), "row_count").select(
         "position", "column_name", "column_count", "row_count"
     )
+
+
+# Reference SQL (DuckDB) over ``flow_records`` and ``imbalanced_flows`` views.
+ROW_COUNT_SQL = """
+SELECT 'flow_records' AS table_name, count(*) AS rows FROM flow_records
+UNION ALL SELECT 'imbalanced_flows' AS table_name, count(*) AS rows FROM imbalanced_flows
+"""
+
+LABEL_SPELLINGS_SQL = """
+SELECT table_name, label AS label_text, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY table_name) AS share,
+       CASE WHEN label = 'ddos' THEN 1 ELSE 0 END AS label,
+       lower(trim(label)) AS normalized
+FROM (
+    SELECT 'flow_records' AS table_name, label FROM flow_records
+    UNION ALL SELECT 'imbalanced_flows' AS table_name, label FROM imbalanced_flows
+) GROUP BY table_name, label
+"""
+
+TOP_DESTINATIONS_SQL = """
+WITH g AS (
+    SELECT dst_ip, count(*) AS flows, count(*) FILTER (WHERE label = 'ddos') AS ddos_flows,
+           count(DISTINCT src_ip) AS sources
+    FROM flow_records GROUP BY dst_ip
+)
+SELECT CAST(row_number() OVER (ORDER BY flows DESC, dst_ip ASC NULLS FIRST) AS INTEGER) AS rank,
+       dst_ip, flows, ddos_flows, CAST(ddos_flows AS DOUBLE) / flows AS ddos_share, sources
+FROM g QUALIFY rank <= 20
+"""
+
+TOP_PORTS_PER_PROTOCOL_SQL = """
+WITH g AS (
+    SELECT protocol, dst_port, count(*) AS flows, count(*) FILTER (WHERE label = 'ddos') AS ddos_flows
+    FROM flow_records GROUP BY protocol, dst_port
+)
+SELECT protocol,
+       CAST(row_number() OVER (PARTITION BY protocol ORDER BY flows DESC, dst_port ASC NULLS FIRST) AS INTEGER) AS rank,
+       dst_port, flows, ddos_flows
+FROM g QUALIFY rank <= 5
+"""
+
+DAILY_TRAFFIC_SQL = """
+SELECT table_name, CAST(try_strptime(timestamp, '%d/%m/%Y %H:%M:%S') AS DATE) AS day,
+       count(*) AS flows, count(*) FILTER (WHERE label = 'ddos') AS ddos_flows,
+       CAST(count(*) FILTER (WHERE label = 'ddos') AS DOUBLE) / count(*) AS ddos_share,
+       count(DISTINCT src_ip) AS sources, count(DISTINCT dst_ip) AS destinations,
+       CAST(sum(flow_duration) AS BIGINT) AS duration_sum
+FROM (
+    SELECT 'flow_records' AS table_name, timestamp, label, src_ip, dst_ip, flow_duration FROM flow_records
+    UNION ALL
+    SELECT 'imbalanced_flows' AS table_name, timestamp, label, src_ip, dst_ip, flow_duration FROM imbalanced_flows
+) GROUP BY ALL
+"""
