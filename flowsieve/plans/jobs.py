@@ -318,27 +318,27 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete flows with every feature divided by its sample standard deviation."""
-    return feat.standard_scale(_complete(spark, base_dir))
+    return feat.standard_scale(_complete(spark, base_dir).drop("fold"))
 
 
 def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complete flows with every feature rescaled to [0, 1]."""
-    return feat.minmax_scale(_complete(spark, base_dir))
+    return feat.minmax_scale(_complete(spark, base_dir).drop("fold"))
 
 
 def class_feature_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean and population variance of every feature per class."""
-    m = feat.class_moments(_complete(spark, base_dir), FEATURE_COLUMNS)
+    m = feat.class_moments(_complete(spark, base_dir).drop("fold"), FEATURE_COLUMNS)
     return m.select("feature", "label", "n", "mean", "variance")
 
 
 def anova_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """ANOVA F statistic and rank of every feature against the binary label."""
-    return feat.anova_scores(feat.class_moments(_complete(spark, base_dir), FEATURE_COLUMNS))
+    return feat.anova_scores(feat.class_moments(_complete(spark, base_dir).drop("fold"), FEATURE_COLUMNS))
 
 
 def _select(spark: SparkSession, base_dir: str, scaling: str | None) -> DataFrame:
-    rows = _complete(spark, base_dir)
+    rows = _complete(spark, base_dir).drop("fold")
     prepared = modelling.prepare_features(spark, rows, FEATURE_COLUMNS, 30, scaling)
     return prepared.rows.select("label", "features")
 
@@ -380,8 +380,7 @@ def train_test_folds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fold_feature_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 30 features each training set keeps, with rank and F."""
-    rows = modelling.with_folds(_complete(spark, base_dir), FEATURE_COLUMNS)
-    return modelling.fold_feature_selection(rows, FEATURE_COLUMNS)
+    return modelling.fold_feature_selection(_complete(spark, base_dir), FEATURE_COLUMNS)
 
 
 # Models and validation ----------------------------------------------------------
@@ -424,7 +423,7 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
 def cross_validate_leak_free(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-fold validation with scaling and selection refitted inside each training set."""
     rows, names = modelling.modelling_rows(_flows(spark, base_dir))
-    return modelling.cross_validate_leak_free(modelling.with_folds(rows, names), names)
+    return modelling.cross_validate_leak_free(rows, names)
 
 
 # Streaming ----------------------------------------------------------------------

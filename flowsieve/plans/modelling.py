@@ -14,7 +14,8 @@ confusion-count aggregate over the union of their predictions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,14 +23,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.operators import features as feat
-from flowsieve.operators.clean import apply_cleaning, fit_cleaning
+from flowsieve.functions.cells import binary_label
+from flowsieve.operators.clean import drop_incomplete_rows, fit_cleaning
 from flowsieve.operators.folds import FOLD_COLUMN, fold_expr
 from flowsieve.operators.metrics import confusion_counts, metrics_long
 from flowsieve.operators.models import DEFAULT_SEED, MODEL_NAMES, fit, score
-from flowsieve.schema import FEATURE_COLUMNS, quote
+from flowsieve.schema import FEATURE_COLUMNS, LABEL_COLUMN, quote
 
 DEFAULT_K = 5
 DEFAULT_TOP = 30
+# Models fitted at the same time. Each MLlib fit runs many small jobs (one per
+# optimizer step or tree level) that leave most task slots idle; fitting folds
+# concurrently fills them, as MLlib's own CrossValidator does with `parallelism`.
+DEFAULT_PARALLELISM = 4
+
+
+def _run_parallel(tasks: list[Callable[[], DataFrame]], parallelism: int) -> list[DataFrame]:
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
 
 
 @dataclass
@@ -41,28 +54,46 @@ class PreparedFeatures:
     scores: DataFrame
 
 
+def flow_fold(k: int = DEFAULT_K, seed: int = DEFAULT_SEED):
+    """Fold of a flow row: a seeded hash of its class text and its 63 raw features.
+
+    Computed on the flow table itself, before any column is dropped or scaled, so
+    a flow keeps its fold in every job whatever feature subset that job uses.
+    """
+    return fold_expr([LABEL_COLUMN, *FEATURE_COLUMNS], k, seed)
+
+
 def modelling_rows(
-    flows: DataFrame, predominance_threshold: float = 0.95, nan_threshold: float = 0.05
+    flows: DataFrame,
+    predominance_threshold: float = 0.95,
+    nan_threshold: float = 0.05,
+    k: int = DEFAULT_K,
+    seed: int = DEFAULT_SEED,
 ) -> tuple[DataFrame, list[str]]:
-    """Cleaned flows as ``label`` plus the surviving feature columns, unscaled.
+    """Cleaned flows as ``label``, ``fold`` and the surviving feature columns, unscaled.
 
     Cleaning is fitted on ``flows`` (thresholds as in the cleaning job, label kept);
     the features are the 63 feature columns that survived, in order.
     """
     plan = fit_cleaning(flows, predominance_threshold, nan_threshold)
-    cleaned = apply_cleaning(flows, plan)
-    names = [c for c in FEATURE_COLUMNS if c in set(plan.kept)]
-    return feat.labelled_features(cleaned, names), names
-
-
-def complete_modelling_rows(flows: DataFrame, names: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """``label`` plus the features, keeping rows with no missing feature value."""
-    return feat.complete_feature_rows(feat.labelled_features(flows, names), names)
+    kept = plan.kept
+    folded = flows.select(*[quote(c) for c in kept], flow_fold(k, seed).alias(FOLD_COLUMN))
+    cleaned = drop_incomplete_rows(folded, kept)
+    names = [c for c in FEATURE_COLUMNS if c in set(kept)]
+    rows = cleaned.select(binary_label(F.col(quote(LABEL_COLUMN))).alias("label"), FOLD_COLUMN, *[quote(c) for c in names])
+    return rows, names
 
 
-def with_folds(rows: DataFrame, names: Sequence[str], k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``fold``: a seeded hash of the label and the unscaled features, modulo k."""
-    return rows.withColumn(FOLD_COLUMN, fold_expr(["label", *names], k, seed))
+def complete_modelling_rows(
+    flows: DataFrame, names: Sequence[str] = FEATURE_COLUMNS, k: int = DEFAULT_K, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``label``, ``fold`` and the features, keeping rows with no missing feature value."""
+    rows = flows.select(
+        binary_label(F.col(quote(LABEL_COLUMN))).alias("label"),
+        flow_fold(k, seed).alias(FOLD_COLUMN),
+        *[quote(c) for c in names],
+    )
+    return feat.complete_feature_rows(rows, names)
 
 
 def _local_moments(spark: SparkSession, moments: DataFrame) -> DataFrame:
@@ -84,7 +115,7 @@ def prepare_features(
     k: int = DEFAULT_K,
     seed: int = DEFAULT_SEED,
 ) -> PreparedFeatures:
-    """Scale the features, keep the ``top`` by ANOVA F, and add folds.
+    """Scale the features, keep the ``top`` by ANOVA F, and carry (or add) folds.
 
     ``scaling`` is 'minmax' ((x - min) / (max - min), 0.5 when constant),
     'standard' (x / sample standard deviation, not centred) or None. F is computed
@@ -107,37 +138,57 @@ def prepare_features(
         exprs = [F.col(quote(c)).cast("double") for c in chosen]
     else:
         raise ValueError(f"unknown scaling {scaling!r}")
-    folded = with_folds(rows, names, k, seed)
-    out = folded.select("label", FOLD_COLUMN, F.array(*exprs).alias("features", metadata={"features": chosen}))
+    if FOLD_COLUMN not in rows.columns:
+        rows = rows.withColumn(FOLD_COLUMN, fold_expr(["label", *names], k, seed))
+    out = rows.select("label", FOLD_COLUMN, F.array(*exprs).alias("features", metadata={"features": chosen}))
     return PreparedFeatures(rows=out, names=chosen, scores=scores)
 
 
-def _fold_predictions(model_name: str, data: DataFrame, k: int, seed: int, max_iter: int) -> DataFrame:
-    """Union of every fold's held-out predictions ``(fold, label, prediction)``."""
-    parts = []
-    for i in range(k):
+def _fold_task(model_name: str, data: DataFrame, i: int, seed: int, max_iter: int) -> Callable[[], DataFrame]:
+    def task() -> DataFrame:
         train = data.where(F.col(FOLD_COLUMN) != i)
         test = data.where(F.col(FOLD_COLUMN) == i)
         model = fit(model_name, train, seed, max_iter)
-        parts.append(score(model, test).select(F.lit(i).alias(FOLD_COLUMN), "label", "prediction"))
+        return score(model, test).select(
+            F.lit(model_name).alias("model"), F.lit(i).alias(FOLD_COLUMN), "label", "prediction"
+        )
+
+    return task
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _metrics_with_size(predictions: DataFrame, model_name: str) -> DataFrame:
-    cells = confusion_counts(predictions, [FOLD_COLUMN])
-    long = metrics_long(cells, [FOLD_COLUMN])
-    sizes = cells.groupBy(FOLD_COLUMN).agg(F.sum("rows").alias("test_rows"))
-    return long.join(sizes, FOLD_COLUMN).select(
-        F.lit(model_name).alias("model"), F.col(FOLD_COLUMN).cast("int").alias(FOLD_COLUMN), "metric", "value",
+def _fold_predictions(
+    models: Sequence[str], data: DataFrame, k: int, seed: int, max_iter: int, parallelism: int
+) -> DataFrame:
+    """Union of every model's and fold's held-out predictions ``(model, fold, label, prediction)``."""
+    tasks = [_fold_task(m, data, i, seed, max_iter) for m in models for i in range(k)]
+    return _union(_run_parallel(tasks, parallelism))
+
+
+def _metrics_with_size(predictions: DataFrame) -> DataFrame:
+    keys = ["model", FOLD_COLUMN]
+    cells = confusion_counts(predictions, keys)
+    long = metrics_long(cells, keys)
+    sizes = cells.groupBy(*keys).agg(F.sum("rows").alias("test_rows"))
+    return long.join(sizes, keys).select(
+        "model", F.col(FOLD_COLUMN).cast("int").alias(FOLD_COLUMN), "metric", "value",
         F.col("test_rows").cast("bigint").alias("test_rows"),
     )
 
 
 def cross_validate(
-    prepared: DataFrame, model_name: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED, max_iter: int = 100
+    prepared: DataFrame,
+    model_name: str,
+    k: int = DEFAULT_K,
+    seed: int = DEFAULT_SEED,
+    max_iter: int = 100,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
     """k-fold validation of one classifier: ten metrics per fold.
 
@@ -150,7 +201,7 @@ def cross_validate(
     spark = prepared.sparkSession
     data = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        result = _metrics_with_size(_fold_predictions(model_name, data, k, seed, max_iter), model_name)
+        result = _metrics_with_size(_fold_predictions([model_name], data, k, seed, max_iter, parallelism))
         return spark.createDataFrame(result.collect(), result.schema)
     finally:
         data.unpersist()
@@ -162,6 +213,7 @@ def compare_models(
     seed: int = DEFAULT_SEED,
     models: Sequence[str] = MODEL_NAMES,
     max_iter: int = 100,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
     """Validate each classifier on the same folds; every fold's metrics plus their means.
 
@@ -174,10 +226,7 @@ def compare_models(
     spark = prepared.sparkSession
     data = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        per_fold = None
-        for m in models:
-            part = _metrics_with_size(_fold_predictions(m, data, k, seed, max_iter), m)
-            per_fold = part if per_fold is None else per_fold.unionByName(part)
+        per_fold = _metrics_with_size(_fold_predictions(models, data, k, seed, max_iter, parallelism))
         per_fold = spark.createDataFrame(per_fold.collect(), per_fold.schema)
     finally:
         data.unpersist()
@@ -220,6 +269,7 @@ def cross_validate_leak_free(
     top: int = DEFAULT_TOP,
     models: Sequence[str] = MODEL_NAMES,
     max_iter: int = 100,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> DataFrame:
     """k-fold validation with min-max scaling and top-F selection refitted per training set.
 
@@ -237,20 +287,14 @@ def cross_validate_leak_free(
     bounds = {(r["train_fold"], r["feature"]): (r["lo"], r["hi"]) for r in ranges}
     data = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        preds = []
+        tasks = []
         for i in range(k):
             cols = [r["feature"] for r in chosen[i]]
             scaled = data.select(
                 "label", FOLD_COLUMN, F.array(*[feat.minmax_expr(c, *bounds[(i, c)]) for c in cols]).alias("features")
             )
-            train = scaled.where(F.col(FOLD_COLUMN) != i)
-            test = scaled.where(F.col(FOLD_COLUMN) == i)
-            for m in models:
-                model = fit(m, train, seed, max_iter)
-                preds.append(score(model, test).select(F.lit(m).alias("model"), F.lit(i).alias(FOLD_COLUMN), "label", "prediction"))
-        allp = preds[0]
-        for p in preds[1:]:
-            allp = allp.unionByName(p)
+            tasks += [_fold_task(m, scaled, i, seed, max_iter) for m in models]
+        allp = _union(_run_parallel(tasks, parallelism))
         long = metrics_long(confusion_counts(allp, ["model", FOLD_COLUMN]), ["model", FOLD_COLUMN])
         result = long.select("model", F.col(FOLD_COLUMN).cast("int").alias(FOLD_COLUMN), "metric", "value")
         return spark.createDataFrame(result.collect(), result.schema)
