@@ -162,13 +162,29 @@ def merge_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def anova_scores(moments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def feature_grid(spark, features: Sequence[str], keys: dict[str, Sequence[int]] | None = None) -> DataFrame:
+    """Every (key values, feature, position) a score table must hold, built locally.
+
+    Its size is the product of the feature count and the key values given (for
+    example k training folds), so it never grows with the data.
+    """
+    rows = [(c, i + 1) for i, c in enumerate(features)]
+    schema = "feature string, position int"
+    for name, values in (keys or {}).items():
+        rows = [(v, *r) for v in values for r in rows]
+        schema = f"{name} int, {schema}"
+    return spark.createDataFrame(rows, schema)
+
+
+def anova_scores(moments: DataFrame, keys: Sequence[str] = (), grid: DataFrame | None = None) -> DataFrame:
     """F statistic and rank of each feature (per ``keys``) from class moments.
 
     F is null when the within-class sum of squares is 0. Rank 1 is the strongest:
     a perfect separator (zero within-class spread, classes apart) first, then F
     descending, then constants and undefined F last; ties go to the lower
-    position. Returns ``(*keys, feature, position, f_value, rank)``.
+    position. ``grid`` (see :func:`feature_grid`) lists every feature to score,
+    so a feature with no complete rows still gets a row with a null F.
+    Returns ``(*keys, feature, position, f_value, rank)``.
     """
     feat = [*keys, "feature", "position"]
     w = Window.partitionBy(*feat)
@@ -182,6 +198,8 @@ def anova_scores(moments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.min("vmin").alias("lo"),
         F.max("vmax").alias("hi"),
     )
+    if grid is not None:
+        per = grid.join(per, feat, "left")
     constant = F.col("lo") == F.col("hi")
     f_value = F.when(
         ~F.col("flat_classes"),
@@ -212,5 +230,5 @@ def selected_features(
     df: DataFrame, features: Sequence[str], k: int, label_col: str = "label"
 ) -> tuple[list[str], DataFrame]:
     """Top-k features by F over ``df``'s rows, and the full score table."""
-    scores = anova_scores(class_moments(df, features, label_col))
+    scores = anova_scores(class_moments(df, features, label_col), grid=feature_grid(df.sparkSession, features))
     return top_features(scores, k), scores

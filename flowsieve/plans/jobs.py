@@ -334,7 +334,8 @@ def class_feature_moments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def anova_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """ANOVA F statistic and rank of every feature against the binary label."""
-    return feat.anova_scores(feat.class_moments(_complete(spark, base_dir).drop("fold"), FEATURE_COLUMNS))
+    moments = feat.class_moments(_complete(spark, base_dir).drop("fold"), FEATURE_COLUMNS)
+    return feat.anova_scores(moments, grid=feat.feature_grid(spark, FEATURE_COLUMNS))
 
 
 def _select(spark: SparkSession, base_dir: str, scaling: str | None) -> DataFrame:

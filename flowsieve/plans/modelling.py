@@ -35,7 +35,9 @@ DEFAULT_TOP = 30
 # Models fitted at the same time. Each MLlib fit runs many small jobs (one per
 # optimizer step or tree level) that leave most task slots idle; fitting folds
 # concurrently fills them, as MLlib's own CrossValidator does with `parallelism`.
-DEFAULT_PARALLELISM = 4
+# Ten covers both classifiers on five folds; every fit caches its own training
+# blocks (memory and disk), so this also bounds the cached copies.
+DEFAULT_PARALLELISM = 10
 
 
 def _run_parallel(tasks: list[Callable[[], DataFrame]], parallelism: int) -> list[DataFrame]:
@@ -125,12 +127,12 @@ def prepare_features(
     """
     names = list(names)
     moments = _local_moments(spark, feat.class_moments(rows, names))
-    scores = feat.anova_scores(moments)
+    scores = feat.anova_scores(moments, grid=feat.feature_grid(spark, names))
     chosen = feat.top_features(scores, top)
     if scaling == "minmax":
         stats = {r["feature"]: (r["lo"], r["hi"]) for r in moments.groupBy("feature").agg(
             F.min("vmin").alias("lo"), F.max("vmax").alias("hi")).collect()}
-        exprs = [feat.minmax_expr(c, *stats[c]) for c in chosen]
+        exprs = [feat.minmax_expr(c, *stats.get(c, (None, None))) for c in chosen]
     elif scaling == "standard":
         std = feat.fit_stddev(rows, chosen)
         exprs = [feat.stddev_expr(c, std[c]) for c in chosen]
@@ -255,7 +257,8 @@ def training_fold_moments(rows: DataFrame, names: Sequence[str], k: int) -> Data
 
 def fold_feature_selection(rows: DataFrame, names: Sequence[str], k: int = DEFAULT_K, top: int = DEFAULT_TOP) -> DataFrame:
     """Features each training set keeps: ``(fold, feature, rank, f_value)`` for rank <= top."""
-    scores = feat.anova_scores(training_fold_moments(rows, names, k), keys=["train_fold"])
+    grid = feat.feature_grid(rows.sparkSession, list(names), {"train_fold": range(k)})
+    scores = feat.anova_scores(training_fold_moments(rows, names, k), keys=["train_fold"], grid=grid)
     return scores.where(F.col("rank") <= top).select(
         F.col("train_fold").cast("int").alias(FOLD_COLUMN), "feature", "rank", "f_value"
     )
@@ -281,7 +284,8 @@ def cross_validate_leak_free(
     spark = rows.sparkSession
     moments = training_fold_moments(rows, names, k)
     merged = _local_moments(spark, moments)
-    scores = feat.anova_scores(merged, keys=["train_fold"]).where(F.col("rank") <= top).collect()
+    grid = feat.feature_grid(spark, list(names), {"train_fold": range(k)})
+    scores = feat.anova_scores(merged, keys=["train_fold"], grid=grid).where(F.col("rank") <= top).collect()
     ranges = merged.groupBy("train_fold", "feature").agg(F.min("vmin").alias("lo"), F.max("vmax").alias("hi")).collect()
     chosen = {i: sorted([r for r in scores if r["train_fold"] == i], key=lambda r: r["position"]) for i in range(k)}
     bounds = {(r["train_fold"], r["feature"]): (r["lo"], r["hi"]) for r in ranges}

@@ -90,3 +90,15 @@ def test_assemble_keeps_infinity_and_drops_nan(spark):
     rows = feat.assemble_features(df, ["a"]).collect()
     assert sorted(r["features"][0] for r in rows) == [1.0, float("inf")]
     assert sorted(r["label"] for r in rows) == [0, 1]
+
+
+def test_features_without_complete_rows_are_still_scored(spark):
+    # Every made-up row misses one feature, so no row is complete.
+    df = spark.createDataFrame([(0, None, 1.0), (1, 2.0, None)], "label int, a double, b double")
+    rows = feat.complete_feature_rows(df, ["a", "b"])
+    chosen, scores = feat.selected_features(rows, ["a", "b"], 1)
+    got = sorted((r["feature"], r["f_value"], r["rank"]) for r in scores.collect())
+    assert got == [("a", None, 1), ("b", None, 2)] and chosen == ["a"]
+    prepared = modelling.prepare_features(spark, rows, ["a", "b"], top=1, scaling="standard")
+    assert prepared.rows.schema["features"].dataType.simpleString() == "array<double>"
+    assert prepared.rows.count() == 0
