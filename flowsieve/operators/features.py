@@ -232,3 +232,53 @@ def selected_features(
     """Top-k features by F over ``df``'s rows, and the full score table."""
     scores = anova_scores(class_moments(df, features, label_col), grid=feature_grid(df.sparkSession, features))
     return top_features(scores, k), scores
+
+
+def _complete_rows_sql(table: str, features: Sequence[str]) -> str:
+    conds = " AND ".join(f'"{c}" IS NOT NULL AND NOT isnan("{c}"::DOUBLE) AND NOT isinf("{c}"::DOUBLE)' for c in features)
+    cols = ", ".join(f'"{c}"::DOUBLE AS "{c}"' for c in features)
+    return f"SELECT CASE WHEN label = 'ddos' THEN 1 ELSE 0 END AS label, {cols} FROM {table} WHERE {conds}"
+
+
+def _class_moments_sql(table: str, features: Sequence[str]) -> str:
+    parts = [
+        f"SELECT '{c}' AS feature, CAST({i} AS INTEGER) AS position, label, count(*) AS n, avg(\"{c}\") AS mean, "
+        f"var_pop(\"{c}\") AS variance, min(\"{c}\") AS vmin, max(\"{c}\") AS vmax FROM r GROUP BY label"
+        for i, c in enumerate(features, 1)
+    ]
+    return f"WITH r AS ({_complete_rows_sql(table, features)}),\nm AS (\n" + "\nUNION ALL ".join(parts) + "\n)\n"
+
+
+def _anova_scores_sql(table: str, features: Sequence[str]) -> str:
+    listed = ", ".join(f"('{c}', {i})" for i, c in enumerate(features, 1))
+    return _class_moments_sql(table, features) + f""",
+g AS (
+    SELECT feature, sum(n) AS nn, count(*) AS gg, sum(n * mean) / sum(n) AS mm, min(vmin) AS lo, max(vmax) AS hi,
+           bool_and(vmin = vmax) AS flat
+    FROM m GROUP BY feature
+),
+s AS (
+    SELECT g.feature, sum(m.n * (m.mean - g.mm) ^ 2) AS between_ss, sum(m.n * m.variance) AS within_ss
+    FROM m JOIN g USING (feature) GROUP BY g.feature
+),
+f AS (
+    SELECT l.feature, CAST(l.position AS INTEGER) AS position, g.flat, g.lo, g.hi, g.gg,
+           CASE WHEN NOT g.flat AND g.gg > 1 AND g.nn > g.gg
+                THEN (s.between_ss / (g.gg - 1)) / (s.within_ss / (g.nn - g.gg)) END AS f_value
+    FROM (VALUES {listed}) AS l(feature, position)
+    LEFT JOIN g USING (feature) LEFT JOIN s USING (feature)
+)
+SELECT feature, position, f_value,
+       CAST(row_number() OVER (ORDER BY CASE WHEN flat AND lo <> hi AND gg > 1 THEN 0
+                                             WHEN f_value IS NOT NULL THEN 1 ELSE 2 END,
+                                        f_value DESC, position) AS INTEGER) AS rank
+FROM f
+"""
+
+
+# Reference SQL (DuckDB) over a ``flow_records`` view: per-class moments and ANOVA
+# F ranks of the 63 features over the rows complete in all of them.
+CLASS_FEATURE_MOMENTS_SQL = _class_moments_sql("flow_records", FEATURE_COLUMNS) + (
+    "SELECT feature, label, n, mean, variance FROM m"
+)
+ANOVA_SCORES_SQL = _anova_scores_sql("flow_records", FEATURE_COLUMNS)

@@ -126,12 +126,16 @@ def by_label(confusion: DataFrame, keys: Sequence[str], metric: str, value_name:
     return wide.select(*keys, F.inline(F.array(*cells)))
 
 
-# Reference SQL (DuckDB) over a ``prediction_log`` view: per run, fold and class,
-# the counts s, tp and p, then the per-fold sums the metrics need.
-FOLD_CLASS_STATS_SQL = """
+def _class_stats_sql(source: str) -> str:
+    """Per run, fold and class of the prediction rows in ``source``: the counts s,
+    tp and p, then the per-fold sums the metrics need (CTEs ``cls``, ``f``, ``bl``)."""
+    return _CLASS_STATS_SQL.replace("{source}", source)
+
+
+_CLASS_STATS_SQL = """
 WITH cells AS (
     SELECT run_id, fold, label, prediction + 0.0 AS prediction, count(*) AS n
-    FROM prediction_log GROUP BY run_id, fold, label, prediction + 0.0
+    FROM {source} GROUP BY run_id, fold, label, prediction + 0.0
 ),
 cls AS (
     SELECT run_id, fold, c, sum(s) AS s, sum(tp) AS tp, sum(p) AS p FROM (
@@ -156,6 +160,9 @@ bl AS (
 )
 """
 
+# Reference SQL (DuckDB) over ``prediction_log`` and ``validation_runs`` views.
+FOLD_CLASS_STATS_SQL = _class_stats_sql("prediction_log")
+
 CONFUSION_COUNTS_SQL = """
 SELECT run_id, fold, label, prediction + 0.0 AS prediction, count(*) AS rows
 FROM prediction_log GROUP BY run_id, fold, label, prediction + 0.0
@@ -176,3 +183,39 @@ SELECT run_id, fold, class, CASE WHEN coalesce(s, 0) > 0 THEN CAST(tp AS DOUBLE)
 F1_BY_LABEL_SQL = FOLD_CLASS_STATS_SQL + """
 SELECT run_id, fold, class, CASE WHEN coalesce(s, 0) > 0 THEN 2.0 * tp / (s + p) END AS f1 FROM bl
 """
+
+_METRICS_LONG_SQL = """,
+long AS (
+    SELECT run_id, fold, 'accuracy' AS metric, tp_sum / n AS value FROM f
+    UNION ALL SELECT run_id, fold, 'weightedFMeasure', wf / n FROM f
+    UNION ALL SELECT run_id, fold, 'weightedPrecision', wp / n FROM f
+    UNION ALL SELECT run_id, fold, 'weightedRecall', tp_sum / n FROM f
+    UNION ALL SELECT run_id, fold, 'precisionByLabel - ' || class,
+        CASE WHEN coalesce(s, 0) > 0 THEN CASE WHEN p > 0 THEN CAST(tp AS DOUBLE) / p ELSE 0.0 END END FROM bl
+    UNION ALL SELECT run_id, fold, 'recallByLabel - ' || class,
+        CASE WHEN coalesce(s, 0) > 0 THEN CAST(tp AS DOUBLE) / s END FROM bl
+    UNION ALL SELECT run_id, fold, 'fMeasureByLabel - ' || class,
+        CASE WHEN coalesce(s, 0) > 0 THEN 2.0 * tp / (s + p) END FROM bl
+)
+"""
+
+FOLD_METRICS_SQL = FOLD_CLASS_STATS_SQL + _METRICS_LONG_SQL + """
+SELECT long.run_id, v.model_name, v.dataset, CAST(long.fold AS INTEGER) AS fold, metric, value
+FROM long LEFT JOIN validation_runs v USING (run_id)
+"""
+
+MEAN_FOLD_METRICS_SQL = FOLD_CLASS_STATS_SQL + _METRICS_LONG_SQL + """
+SELECT long.run_id, metric, avg(value) AS mean, CAST(count(value) AS INTEGER) AS folds_averaged,
+       CAST(any_value(v.folds) AS INTEGER) AS folds_expected
+FROM long LEFT JOIN validation_runs v USING (run_id)
+GROUP BY long.run_id, metric
+"""
+
+_POOLED_SQL = _class_stats_sql("(SELECT run_id, 0 AS fold, label, prediction FROM prediction_log) AS pooled")
+
+POOLED_RUN_METRICS_SQL = f"""
+SELECT run_id, metric, p.value AS pooled, q.mean AS fold_mean, p.value - q.mean AS difference
+FROM ({_POOLED_SQL + _METRICS_LONG_SQL} SELECT run_id, metric, value FROM long) AS p
+JOIN ({FOLD_CLASS_STATS_SQL + _METRICS_LONG_SQL} SELECT run_id, metric, avg(value) AS mean FROM long GROUP BY run_id, metric) AS q
+USING (run_id, metric)
+"""

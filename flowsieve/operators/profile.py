@@ -337,18 +337,87 @@ def approx_quantiles_by_label(
     )
 
 
-def _missing_rates_sql(table: str, columns: list[str]) -> str:
+def _sql_missing(c: str) -> str:
     from flowsieve.schema import DOUBLE_COLUMNS
 
+    return f'"{c}" IS NULL' + (f' OR isnan("{c}") OR isinf("{c}")' if c in DOUBLE_COLUMNS else "")
+
+
+def _sql_key(c: str) -> str:
+    """A cell as a grouping key: null for every missing cell, -0.0 read as 0.0."""
+    from flowsieve.schema import DOUBLE_COLUMNS
+
+    if c in DOUBLE_COLUMNS:
+        return f'CASE WHEN {_sql_missing(c)} THEN NULL WHEN "{c}" = 0 THEN 0.0 ELSE "{c}" END'
+    return f'"{c}"'
+
+
+def _missing_rates_sql(table: str, columns: list[str]) -> str:
     parts = []
     for c in columns:
-        cond = f'"{c}" IS NULL' + (f' OR isnan("{c}") OR isinf("{c}")' if c in DOUBLE_COLUMNS else "")
         parts.append(
-            f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {cond}) AS missing, count(*) AS n FROM {table}"
+            f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_sql_missing(c)}) AS missing, count(*) AS n FROM {table}"
         )
     body = "\nUNION ALL ".join(parts)
     return f"SELECT column_name, missing, CAST(missing AS DOUBLE) / n AS missing_share FROM (\n{body}\n)"
 
 
-# Reference SQL (DuckDB) over a ``flow_records`` view: missing cells per column.
+def _distinct_counts_sql(table: str, columns: list[str]) -> str:
+    parts = []
+    for i, c in enumerate(columns, 1):
+        parts.append(
+            f"SELECT CAST({i} AS INTEGER) AS position, '{c}' AS column_name, "
+            f"count(DISTINCT {_sql_key(c)}) + CASE WHEN count_if({_sql_missing(c)}) > 0 THEN 1 ELSE 0 END AS distinct_count, "
+            f"count_if({_sql_missing(c)}) > 0 AS has_missing FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+def _missing_breakdown_sql(tables: list[str], columns: list[str]) -> str:
+    from flowsieve.schema import DOUBLE_COLUMNS
+
+    parts = []
+    for t in tables:
+        for c in columns:
+            if c in DOUBLE_COLUMNS:
+                kinds = (f'count_if(isnan("{c}")) AS nans, count_if("{c}" = \'inf\'::DOUBLE) AS pos_inf, '
+                         f'count_if("{c}" = \'-inf\'::DOUBLE) AS neg_inf')
+            else:
+                kinds = "0 AS nans, 0 AS pos_inf, 0 AS neg_inf"
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                f'count_if("{c}" IS NULL) AS nulls, {kinds} FROM {t}'
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+def _sparse_columns_sql(table: str, columns: list[str], threshold: float, keep: str) -> str:
+    return (
+        f"SELECT column_name, missing_share, missing_share > {threshold} AND column_name <> '{keep}' AS dropped "
+        f"FROM ({_missing_rates_sql(table, columns)})"
+    )
+
+
+def _dominant_columns_sql(table: str, columns: list[str], threshold: float, keep: str) -> str:
+    parts = []
+    for c in columns:
+        parts.append(
+            f"SELECT '{c}' AS column_name, CAST(max(k) AS DOUBLE) / sum(k) AS mode_share "
+            f"FROM (SELECT count(*) AS k FROM {table} GROUP BY {_sql_key(c)})"
+        )
+    body = "\nUNION ALL ".join(parts)
+    return (
+        f"SELECT column_name, mode_share, mode_share >= {threshold} AND column_name <> '{keep}' AS dropped "
+        f"FROM (\n{body}\n)"
+    )
+
+
+# Reference SQL (DuckDB) over ``flow_records`` and ``imbalanced_flows`` views:
+# missing cells, distinct values (missing as one), each kind of non-finite cell,
+# and the sparse (missing share > 0.05) and near-constant (mode share >= 0.95)
+# column decisions, the label always kept.
 MISSING_RATES_SQL = _missing_rates_sql("flow_records", FLOW_COLUMNS)
+DISTINCT_COUNTS_SQL = _distinct_counts_sql("flow_records", FLOW_COLUMNS)
+MISSING_BREAKDOWN_SQL = _missing_breakdown_sql(["flow_records", "imbalanced_flows"], FLOW_COLUMNS)
+SPARSE_COLUMNS_SQL = _sparse_columns_sql("flow_records", FLOW_COLUMNS, 0.05, "label")
+DOMINANT_COLUMNS_SQL = _dominant_columns_sql("flow_records", FLOW_COLUMNS, 0.95, "label")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.functions.cells import binary_label
 from flowsieve.functions.times import parse_capture_time
-from flowsieve.schema import POSITIVE_CLASS, quote
+from flowsieve.schema import FLOW_COLUMNS, POSITIVE_CLASS, quote
 
 
 def _is_attack():
@@ -220,3 +220,28 @@ FROM (
     SELECT 'imbalanced_flows' AS table_name, timestamp, label, src_ip, dst_ip, flow_duration FROM imbalanced_flows
 ) GROUP BY ALL
 """
+
+DESCRIBE_CAPTURE_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CAST(count(*) OVER () AS INTEGER) AS column_count,
+       (SELECT count(*) FROM flow_records) AS row_count
+FROM information_schema.columns WHERE table_name = 'flow_records'
+"""
+
+_ALL_COLUMNS = ", ".join(f'"{c}"' for c in FLOW_COLUMNS)
+
+DUPLICATE_EXPORTS_SQL = f"""
+WITH a AS (SELECT count(*) AS copies FROM flow_records GROUP BY {_ALL_COLUMNS}),
+b AS (SELECT count(*) AS copies FROM imbalanced_flows GROUP BY {_ALL_COLUMNS})
+SELECT 'flow_records' AS table_name, sum(copies) AS rows, count(*) AS distinct_rows,
+       count_if(copies > 1) AS repeated_groups, sum(copies) - count(*) AS extra_copies FROM a
+UNION ALL
+SELECT 'imbalanced_flows', sum(copies), count(*), count_if(copies > 1), sum(copies) - count(*) FROM b
+"""
+
+FLOW_ID_REUSE_SQL = f"""
+WITH d AS (SELECT flow_id, "timestamp", count(*) AS copies FROM flow_records GROUP BY {_ALL_COLUMNS})
+SELECT flow_id, sum(copies) AS rows, count(*) AS distinct_rows, count(DISTINCT "timestamp") AS timestamps,
+       sum(copies) - count(*) AS exact_repeats
+FROM d GROUP BY flow_id HAVING sum(copies) > 1
+"""
