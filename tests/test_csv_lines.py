@@ -1,10 +1,12 @@
 import datetime
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from flowsieve.operators.late_rows import late_rows
 from flowsieve.schema import FLOW_COLUMNS, converted_columns, normalize_header
-from flowsieve.sources import csv_lines
+from flowsieve.sources import csv_files, csv_lines
 from flowsieve.sources.convert import convert_capture_csv, read_converted
 
 # Exporter header names, in file order (after an empty row-index name).
@@ -112,3 +114,34 @@ def test_late_rows_match_a_running_maximum(spark):
     for chunk in (1_000_000, 2):
         got = {r["line_no"]: r["late_s"] for r in late_rows(cf, ln, chunk_lines=chunk).collect()}
         assert got == expected
+
+
+def test_csv_files_convert_like_the_line_table(spark, tmp_path):
+    # Made-up exports: Infinity and inf spellings, a quoted class, a CRLF line,
+    # a cut-short line, a bad row index and a blank line.
+    texts = [
+        HEADER,
+        _line(0, rate="Infinity"),
+        _line(1, rate="-inf", quote=True),
+        _line(2) + "\r",
+        _line(3)[:40],
+        "x" + _line(4),
+        "",
+        _line(5, rate="NaN", label=" ddos"),
+    ]
+    folder = tmp_path / "export.CSV"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text("\n".join(texts) + "\n")
+    out = csv_files.convert_csv(spark, str(folder))
+    assert out == str(tmp_path / "export_parquet")
+    cf, ln = _tables(spark, [(1, "main_capture", texts)])
+    want = csv_lines.parse_data_rows(cf, ln, "main_capture").drop("source_file_id").orderBy("row_index").collect()
+    got = spark.read.parquet(out).orderBy("row_index").collect()
+    def plain(rows):
+        return [tuple("NaN" if v != v else v for v in r) for r in rows]
+
+    assert plain(got) == plain(want)
+    assert [r["row_index"] for r in got] == [0, 1, 2, 5]
+    assert got[1]["flow_byts_s"] == float("-inf") and got[1]["label"] == "ddos" and got[3]["label"] == " ddos"
+    with pytest.raises(ValueError):
+        csv_files.convert_csv(spark, out, out)
