@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.cells import binary_label, sql_is_missing, sql_name, sql_string_literal
@@ -65,13 +65,34 @@ def assemble_features(
     )
 
 
-def fit_minmax(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """Minimum and maximum of every feature, from one aggregate."""
-    row = df.agg(
-        *[F.min(quote(c)).cast("double").alias(f"_lo{i}") for i, c in enumerate(features)],
-        *[F.max(quote(c)).cast("double").alias(f"_hi{i}") for i, c in enumerate(features)],
-    ).first()
-    return {c: (row[f"_lo{i}"], row[f"_hi{i}"]) for i, c in enumerate(features)}
+def feature_cells(df: DataFrame, features: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Unpivot features to ``(*carry, position, x)`` rows, ``x`` as double, ``position`` 1-based.
+
+    Per-feature statistics then group on a few primitive keys with a handful of
+    aggregates, which keeps the aggregate inside whole-stage code generation and
+    makes the plan's size independent of the feature count (one aggregate with
+    several functions per feature would exceed the code generator's field limit).
+    """
+    values = ", ".join(f"CAST({sql_name(c)} AS DOUBLE)" for c in features)
+    cells = df.selectExpr(*[sql_name(c) for c in carry], f"posexplode(array({values})) AS (_k, x)")
+    return cells.selectExpr(*[sql_name(c) for c in carry], "CAST(_k + 1 AS INT) AS position", "x")
+
+
+def _feature_name(position: Column, features: Sequence[str]) -> Column:
+    return F.expr("array(" + ", ".join(sql_string_literal(c) for c in features) + ")")[position - 1]
+
+
+def _per_feature(df: DataFrame, features: Sequence[str], aggs: list[Column]) -> dict[str, Row]:
+    if not features:
+        return {}
+    rows = feature_cells(df, features).groupBy("position").agg(*aggs).collect()
+    return {features[r["position"] - 1]: r for r in rows}
+
+
+def fit_minmax(df: DataFrame, features: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Minimum and maximum of every feature, from one aggregate over the unpivoted cells."""
+    stats = _per_feature(df, features, [F.min("x").alias("lo"), F.max("x").alias("hi")])
+    return {c: (stats[c]["lo"], stats[c]["hi"]) if c in stats else (None, None) for c in features}
 
 
 def minmax_expr(name: str, lo: float | None, hi: float | None) -> Column:
@@ -84,8 +105,8 @@ def minmax_expr(name: str, lo: float | None, hi: float | None) -> Column:
 
 def fit_stddev(df: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
     """Sample standard deviation (divisor n - 1) of every feature, from one aggregate."""
-    row = df.agg(*[F.stddev_samp(quote(c)).alias(f"_s{i}") for i, c in enumerate(features)]).first()
-    return {c: row[f"_s{i}"] for i, c in enumerate(features)}
+    stats = _per_feature(df, features, [F.stddev_samp("x").alias("s")])
+    return {c: stats[c]["s"] if c in stats else None for c in features}
 
 
 def stddev_expr(name: str, s: float | None) -> Column:
@@ -119,28 +140,30 @@ def class_moments(
 ) -> DataFrame:
     """Per class (and ``keys``): count, mean, population variance, min and max of each feature.
 
-    One aggregate grouped by the few class values (partial aggregation merges the
-    moments map-side), then unpivoted to one row per feature and class:
-    ``(*keys, feature, position, label, n, mean, variance, vmin, vmax)``.
+    Features are unpivoted (see :func:`feature_cells`) and grouped by (keys,
+    class, feature); partial aggregation merges the moments map-side, so the
+    shuffle carries one row per group and task. Returns one row per feature and
+    class: ``(*keys, feature, position, label, n, mean, variance, vmin, vmax)``.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(features):
-        x = f"CAST({sql_name(c)} AS DOUBLE)"
-        aggs += [
-            F.expr(f"avg({x})").alias(f"_m{i}"),
-            F.expr(f"var_pop({x})").alias(f"_v{i}"),
-            F.expr(f"min({x})").alias(f"_lo{i}"),
-            F.expr(f"max({x})").alias(f"_hi{i}"),
-        ]
-    wide = df.groupBy(*keys, label_col).agg(*aggs)
-    cells = ", ".join(
-        f"named_struct('feature', {sql_string_literal(c)}, 'position', {i + 1}, 'mean', _m{i}, "
-        f"'variance', _v{i}, 'vmin', _lo{i}, 'vmax', _hi{i})"
-        for i, c in enumerate(features)
+    if not features:
+        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        schema = ", ".join([f"{sql_name(k)} {types[k]}" for k in keys] + [
+            "feature string", "position int", f"label {types[label_col]}", "n bigint",
+            "mean double", "variance double", "vmin double", "vmax double",
+        ])
+        return df.sparkSession.createDataFrame([], schema)
+    cells = feature_cells(df.withColumnRenamed(label_col, "_label"), features, [*keys, "_label"])
+    moments = cells.groupBy(*keys, "_label", "position").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("x").alias("mean"),
+        F.var_pop("x").alias("variance"),
+        F.min("x").alias("vmin"),
+        F.max("x").alias("vmax"),
+    )
+    return moments.select(
+        *keys, _feature_name(F.col("position"), features).alias("feature"), "position",
+        F.col("_label").alias("label"), "n", "mean", "variance", "vmin", "vmax",
     )
-    return wide.selectExpr(
-        *[sql_name(k) for k in keys], f"{sql_name(label_col)} AS label", "_n AS n", f"inline(array({cells}))"
-    ).select(*keys, "feature", "position", "label", "n", "mean", "variance", "vmin", "vmax")
 
 
 def merge_moments(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
