@@ -145,3 +145,19 @@ def test_csv_files_convert_like_the_line_table(spark, tmp_path):
     assert got[1]["flow_byts_s"] == float("-inf") and got[1]["label"] == "ddos" and got[3]["label"] == " ddos"
     with pytest.raises(ValueError):
         csv_files.convert_csv(spark, out, out)
+
+
+def test_quoted_fields_lose_one_pair_of_quotes(spark):
+    # Made-up rows whose last (class) cell is quoted in unusual ways; the flow-id
+    # cell is quoted too, so a quoted cell inside the line is covered as well.
+    labels = ['"ddos"', '""', '"', '"a""b"', '"x', 'y"', '"say "hi""', "plain"]
+    texts = [HEADER]
+    for i, label in enumerate(labels):
+        values = _line(i).split(",")
+        values[1] = f'"{values[1]}"'
+        values[-1] = label
+        texts.append(",".join(values))
+    cf, ln = _tables(spark, [(1, "main_capture", texts)])
+    rows = csv_lines.parse_data_rows(cf, ln).orderBy("row_index").collect()
+    assert [r["label"] for r in rows] == ["ddos", None, '"', 'a""b', '"x', 'y"', 'say "hi"', "plain"]
+    assert {r["flow_id"] for r in rows} == {f"flow-{i}" for i in range(len(labels))}
