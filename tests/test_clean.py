@@ -82,3 +82,31 @@ def test_compare_profiles_flags_differences(spark):
     cmp = {r["column_name"]: r for r in clean.compare_profiles(a, b).collect()}
     assert cmp["dom"]["main_decision"] == "dominant" and cmp["dom"]["skewed_decision"] == "keep"
     assert cmp["dom"]["differs"] and not cmp["id"]["differs"]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_cleaning_is_the_same_with_ansi_on_and_off(spark, ansi):
+    # Made-up cells: text, NaN and infinities in a double column, a 64-bit
+    # integer above 2^53, and nulls in every column.
+    rows = [
+        ("a", float("nan"), 2**60 + 1, None),
+        ("a", float("inf"), 2**60 + 1, 1.5),
+        (None, -float("inf"), None, 1.5),
+        ("b", 0.0, 3, 1.5),
+        ("b", -0.0, 3, None),
+        ("c", 2.5, 4, 2.5),
+    ]
+    df = spark.createDataFrame(rows, "s string, d double, i bigint, e double")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        decisions = [tuple(r) for r in clean.column_decisions(df, 0.6, 0.2, keep=()).orderBy("position").collect()]
+        cleaned, plan = clean_table(df, 0.6, 0.2, keep=())
+        kept = sorted(tuple(r) for r in cleaned.collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    # Missing shares: s 1/6, d 3/6 (NaN and both infinities), i 1/6, e 2/6. The
+    # largest mode share is d's missing group at 3/6, below the 0.6 threshold.
+    assert [(d[1], d[-1]) for d in decisions] == [("s", "keep"), ("d", "sparse"), ("i", "keep"), ("e", "sparse")]
+    assert plan.kept == ["s", "i"]
+    assert kept == [("a", 2**60 + 1), ("a", 2**60 + 1), ("b", 3), ("b", 3), ("c", 4)]

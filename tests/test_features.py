@@ -44,6 +44,30 @@ def test_f_ranking_is_not_saturated(spark):
     assert top == ["x2", "x3"]
 
 
+def test_selection_agrees_with_mllib_where_p_values_differ(spark):
+    # 400 made-up rows: five features with a spread of small class shifts over
+    # a deterministic noise term, so every p-value is well above underflow.
+    from pyspark.ml.feature import UnivariateFeatureSelector, VectorAssembler
+
+    shifts = (0.0, 0.02, 0.05, 0.09, 0.14)
+    names = [f"x{i}" for i in range(len(shifts))]
+    df = spark.range(400).select(
+        (F.col("id") % 2).cast("int").alias("label"),
+        *[(((F.col("id") * p + 13 * i) % 101) / 101.0 + s * (F.col("id") % 2)).alias(n)
+          for i, (n, s, p) in enumerate(zip(names, shifts, (31, 37, 41, 43, 47)))],
+    )
+    vec = VectorAssembler(inputCols=names, outputCol="features").transform(df)
+    for k in (1, 2, 3):
+        selector = (
+            UnivariateFeatureSelector(featuresCol="features", labelCol="label", selectionMode="numTopFeatures")
+            .setFeatureType("continuous")
+            .setLabelType("categorical")
+            .setSelectionThreshold(k)
+        )
+        want = {names[j] for j in selector.fit(vec).selectedFeatures}
+        assert set(feat.top_features(feat.anova_scores(feat.class_moments(df, names)), k)) == want
+
+
 def test_f_matches_duckdb_on_flows(spark, sf001):
     path = table_path(sf001, "flow_records")
     rows = modelling.complete_modelling_rows(spark.read.parquet(path))

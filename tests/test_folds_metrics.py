@@ -55,3 +55,9 @@ def test_negative_zero_prediction(spark):
     preds = spark.createDataFrame([(0, 0, 0.0), (0, 0, -0.0)], "fold int, label int, prediction double")
     cells = confusion_counts(preds, ["fold"]).collect()
     assert len(cells) == 1 and cells[0]["rows"] == 2
+
+
+def test_weighted_recall_equals_accuracy_on_logged_runs(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/prediction_log.parquet")
+    m = metrics_wide(confusion_counts(log, ["run_id", "fold"]), ["run_id", "fold"]).collect()
+    assert m and all(r["weightedRecall"] == pytest.approx(r["accuracy"], abs=1e-12) for r in m)
