@@ -1,7 +1,10 @@
 """Data preparation job: convert every capture's CSV files to Parquet, then clean each.
 
 Each dataset is processed on its own, so no row or statistic of one capture
-affects another. All conversions finish before any cleaning starts. Outputs go
+affects another. All conversions finish before any cleaning starts. The
+datasets' conversions run concurrently, and then their cleanings do: each is a
+chain of small Spark jobs, and running them side by side fills task slots that
+one chain alone leaves idle. Outputs go
 to ``<out_dir>/<dataset>_parquet`` and ``<out_dir>/<dataset>_parquet_cleaned``,
 replacing earlier results, so a rerun gives the same tables.
 """
@@ -9,6 +12,7 @@ replacing earlier results, so a rerun gives the same tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +42,10 @@ def prepare_captures(
 
     Columns: dataset, rows_in, columns_in, columns_kept, rows_kept.
     """
-    for ds in datasets:
+    def convert(ds: str) -> None:
         convert_capture_csv(spark, capture_files, lines, ds, converted_path(out_dir, ds))
-    report = []
-    for ds in datasets:
+
+    def clean(ds: str) -> tuple:
         path = converted_path(out_dir, ds)
         table = read_converted(spark, path)
         rows_in = table.count()
@@ -49,5 +53,10 @@ def prepare_captures(
         cleaned_path = f"{path}_cleaned"
         cleaned.write.mode("overwrite").parquet(cleaned_path)
         rows_kept = spark.read.parquet(cleaned_path).count()
-        report.append((ds, rows_in, len(converted_columns()), len(plan.kept), rows_kept))
+        return (ds, rows_in, len(converted_columns()), len(plan.kept), rows_kept)
+
+    datasets = list(datasets)
+    with ThreadPoolExecutor(max_workers=max(1, len(datasets))) as pool:
+        list(pool.map(convert, datasets))
+        report = list(pool.map(clean, datasets))
     return spark.createDataFrame(report, REPORT_SCHEMA).orderBy(F.col("dataset"))
