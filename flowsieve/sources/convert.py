@@ -112,7 +112,9 @@ def convert_capture_csv(
     flags = spark.createDataFrame(
         [(r["file_id"], r["file_id"] in pending_set) for r in files.collect()], "file_id bigint, resumed boolean"
     )
-    counts = _file_row_counts(spark, output_path, flags.select("file_id"))
+    # Every registered file is committed now, and each entry was counted from the
+    # written table, so the small log gives the report without rescanning it.
+    counts = _committed(spark, output_path).groupBy("file_id").agg(F.max("valid_rows").alias("valid_rows"))
     return flags.join(counts, "file_id", "left").select(
         "file_id", F.coalesce(F.col("valid_rows"), F.lit(0)).cast("bigint").alias("valid_rows"), "resumed"
     )
