@@ -8,32 +8,33 @@ of any single machine.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, read from ``spark.checkpoint.dir``.
+    """A folder that the driver and all executors share.
 
-    Raises if the session names none: a machine-local temporary folder would be
-    wrong on a cluster, so the caller must configure one.
+    It is the one named in ``spark.checkpoint.dir``. Where that is unset, it is a
+    folder in the session's warehouse, and Spark's checkpoints go there too.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; set it to a folder all executors share")
-        # A single-machine session without a configured folder (tests, local use):
-        # a fresh local folder is shared by construction.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flowsieve-"))
-        path = spark.sparkContext.getCheckpointDir()
+        path = f"{spark.conf.get(WAREHOUSE_CONF).rstrip('/')}/checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/flowsieve/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep its rows in the shared folder, so no later step or lost executor computes them again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
