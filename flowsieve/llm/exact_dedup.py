@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.texts import filled, lower_ascii
+from flowsieve.session import checkpoint
 
 
 def text_digest(text: str = "text"):
@@ -34,7 +35,7 @@ def group_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", prefix
     same_length = keys.groupBy("length", "head").agg(F.count("*").alias("rows"))
     survivors = same_length.where("rows > 1").select("length", "head")
     single = keys.select("id", "length", "head").join(survivors, ["length", "head"], "left_anti")
-    shared = keys.join(survivors, ["length", "head"], "left_semi").select("id", "length", F.unhex(text_digest()).alias("digest")).checkpoint()
+    shared = checkpoint(keys.join(survivors, ["length", "head"], "left_semi").select("id", "length", F.unhex(text_digest()).alias("digest")))
 
     groups = shared.groupBy("length", "digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     found = shared.join(groups, ["length", "digest"]).select("id", "keep_id", "group_size")

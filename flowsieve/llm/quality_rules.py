@@ -87,11 +87,11 @@ def repeated_window_words(words: str, width: int) -> Column:
     return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h))).cast("long")
 
 
-def measure(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Length, symbol, stop-word and line counts of each whole text; all 0 for null and empty ones."""
+def measure(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Length, symbol, stop-word and line counts of each whole text, beside its row of ``docs`` as ``row``; all 0 for null and empty ones."""
     body = filled(text)
     split = docs.select(
-        F.col(id).alias("id"),
+        F.struct("*").alias("row"),
         F.regexp_extract_all(body, F.lit(WORD), F.lit(0)).alias("words"),
         F.filter(F.split(body, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         F.regexp_count(body, F.lit(SYMBOLS)).alias("n_symbols"),
@@ -105,7 +105,7 @@ def measure(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFram
         "n_repeat_words": repeated_window_words("words", 5),
         "n_stop_words": F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))),
     }
-    return split.select(F.col("id").alias(id), *(c.cast("long").alias(name) for name, c in counts.items()))
+    return split.select("row", *(c.cast("long").alias(name) for name, c in counts.items()))
 
 
 def broken_rules(rules: Sequence[Rule]) -> Column:
@@ -119,6 +119,12 @@ def broken_rules(rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*map(breaks, rules)))
 
 
+def _judged(docs: DataFrame, rules: Sequence[Rule], text: str) -> DataFrame:
+    base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    judged = measure(docs, text).withColumns({"base_failed": base, "broken": broken_rules(rules)})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
+
+
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Measure every document and judge it by ``rules``.
 
@@ -127,6 +133,12 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, id: str
     ``broken`` (names of the rules it breaks) and ``kept`` (neither). Null and
     empty texts fail.
     """
-    base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    judged = measure(docs, id, text).withColumns({"base_failed": base, "broken": broken_rules(rules)})
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
+    judged = _judged(docs, rules, text)
+    return judged.select(F.col("row")[id].alias(id), *judged.columns[1:])
+
+
+def keep_good(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
+    # Spark would move a plain filter below the measures and compute each one anew for every use.
+    verdict = F.inline(F.array(F.struct(F.col("kept").alias("passes"))))
+    return _judged(docs, rules, text).select("row", verdict).where("passes").select("row.*")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import byte_bpe, exact_dedup, quality_rules, source_mix, substring_dedup, url_rules
+from flowsieve.llm import byte_bpe, exact_dedup, jaccard_join, quality_rules, source_mix, substring_dedup, url_rules
 from flowsieve.sources.tables import read_table
 
 #: Weights of the sources in order of name, in turn.
@@ -61,6 +61,11 @@ def group_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact_dedup.group_copies(docs).join(digests, "doc_id")
 
 
+def link_similar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by similar sets of four-word shingles."""
+    return jaccard_join.link_similar(read_table(spark, base_dir, "documents"))
+
+
 def judge_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Host, path and verdict of every page's URL."""
     return url_rules.judge_urls(read_table(spark, base_dir, "pages"), [*URL_RULES, *url_rules.PAGE_PATTERNS])

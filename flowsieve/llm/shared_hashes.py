@@ -25,7 +25,10 @@ MIN_BUCKETS = 64
 #: Two bits of every hash are cleared: a bucket gives the top six, so seven bytes hold the rest.
 KEPT_BITS = np.uint64(~(3 << 56) & ((1 << 64) - 1))
 
+#: Texts (UTF-8 bytes) to hashes and the index of each one's text.
 Hasher = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+#: Hashes, the index of each one's text and the number of texts to one key for each text.
+Keyer = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 PACKED = "bucket long, ids binary, counts binary, hashes binary, found boolean"
 FOUND = pa.schema([("id", pa.int64()), ("hashes", pa.binary())])
@@ -63,20 +66,21 @@ def _judge(ids: np.ndarray, hashes: np.ndarray, earlier: bool) -> tuple[np.ndarr
     return lead, shared
 
 
-def shared_hashes(docs: DataFrame, hasher: Hasher, earlier: bool, id: str = "doc_id", text: str = "text") -> DataFrame:
+def shared_hashes(docs: DataFrame, hasher: Hasher, earlier: bool, id: str = "doc_id", text: str = "text", keyer: Keyer | None = None) -> DataFrame:
     """Hashes that each document shares with another one, or with one of smaller id.
 
-    ``hasher`` maps texts (UTF-8 bytes) to hashes and the index of each one's
-    text. Returns ``id`` and ``hashes``, an array of binaries of packed unsigned
-    64-bit hashes, for documents that share any; one row for each id. Rows of
-    equal id count as one document. Ids must not be null.
+    Returns ``id`` and ``hashes``, an array of binaries of packed unsigned 64-bit
+    hashes, for documents that share any; one row for each id. Rows of equal id
+    count as one document. Ids must not be null. With ``keyer``, a document's id
+    is the key made from its hashes, so texts with equal hashes count as one.
     """
     bits = bucket_count(docs, text).bit_length() - 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "text"):
             hashes, owner = hasher(texts)
-            ids, hashes = _unique(batch.column("id").to_numpy(zero_copy_only=False)[owner], hashes & KEPT_BITS)
+            ids = keyer(hashes, owner, len(texts)) if keyer else batch.column("id").to_numpy(zero_copy_only=False)
+            ids, hashes = _unique(ids[owner], hashes & KEPT_BITS)
             lead, shared = _judge(ids, hashes, earlier)
             bucket = hashes >> np.uint64(64 - bits)
             rows = []

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.llm.texts import word_count
+from flowsieve.session import checkpoint
 
 
 def cyclic_weights(docs: DataFrame, weights: Sequence[float], source: str = "source") -> DataFrame:
@@ -81,7 +82,7 @@ def mix_sources(
     repeats counted). Null sources form one source. The same rows and seed give
     the same mix.
     """
-    sized = docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(text).alias("size")).checkpoint()
+    sized = checkpoint(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(text).alias("size")))
     shards = max(1, math.ceil(math.sqrt(sized.count())))
     sized = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(shards)))
 
