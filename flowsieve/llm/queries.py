@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import byte_bpe, exact_dedup, jaccard_join, quality_rules, source_mix, substring_dedup, url_rules
+from flowsieve.llm import byte_bpe, exact_dedup, jaccard_join, line_quality, quality_rules, source_mix, substring_dedup, url_rules
 from flowsieve.sources.tables import read_table
 
 #: Weights of the sources in order of name, in turn.
@@ -54,6 +54,14 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document by a model of its lines, learned from three quarters of the labelled documents."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = line_quality.score_documents(docs, line_quality.fit_line_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def group_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents with equal text, the one that stays, and every text's digest."""
     docs = read_table(spark, base_dir, "documents")
