@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import byte_bpe, exact_dedup, jaccard_join, line_quality, quality_rules, source_mix, substring_dedup, url_rules
+from flowsieve.llm import byte_bpe, exact_dedup, jaccard_join, line_quality, quality_rules, source_mix, substring_dedup, suffix_dedup, url_rules
 from flowsieve.sources.tables import read_table
 
 #: Weights of the sources in order of name, in turn.
@@ -40,6 +40,12 @@ def remove_repeated_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def remove_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without the 50-byte strings that an earlier document holds."""
+    cut = suffix_dedup.remove_repeated_bytes(read_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures of every document and whether it passes the quality rules."""
     return quality_rules.judge_quality(read_table(spark, base_dir, "documents"))

@@ -34,10 +34,10 @@ PACKED = "bucket long, ids binary, counts binary, hashes binary, found boolean"
 FOUND = pa.schema([("id", pa.int64()), ("hashes", pa.binary())])
 
 
-def bucket_count(docs: DataFrame, text: str) -> int:
-    """Buckets for the hashes of ``docs``, in proportion to its text: a power of two, as a bucket is a run of top bits."""
+def bucket_count(docs: DataFrame, text: str, size: int = BUCKET_BYTES) -> int:
+    """Buckets for the hashes of ``docs``, one for about ``size`` bytes of its text: a power of two, as a bucket is a run of top bits."""
     total = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
-    return max(MIN_BUCKETS, 1 << (total // BUCKET_BYTES).bit_length())
+    return max(MIN_BUCKETS, 1 << (total // size).bit_length())
 
 
 def _by_id(ids: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, bytes]]:
