@@ -30,7 +30,9 @@ CLASSES = ((64, 1), (4096, 2), (math.inf, 3))
 #: Sets below this size index single tokens only: they have too few for combinations.
 SMALL_SET = 20
 #: All remaining pairs are compared once there are at most so many for each index entry.
-PAIRS_PER_ENTRY = 4
+PAIRS_PER_ENTRY = 16
+#: Documents of an index entry that all its others are compared with in one turn.
+LEADERS = 4
 
 
 def set_keys(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -115,31 +117,34 @@ def _link_groups(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of the similar sets among those that share an index entry.
 
     A group of thousands of near copies would give millions of pairs, though a
-    few links join it. So each entry's documents are compared with one leader,
-    which then leaves the entry, and entries whose documents are all joined are
-    done. Pairs are listed only once few remain.
+    few links join it. So each entry's documents are compared with a few leaders,
+    which then leave the entry, and entries whose documents are all joined are
+    done. Once few pairs remain, those outside an entry's largest component are
+    compared with all its documents.
     """
     spark = index.sparkSession
     joined = spark.createDataFrame([], "node long, component long")
-    index = checkpoint(index.select("entry", "node"))
     turn = 0
     while True:
-        known = index.join(joined, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("component"))
-        groups = known.groupBy("entry").agg(F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-        known = checkpoint(known.join(groups.select("entry", "size"), "entry"))
-        entries, pairs = known.agg(F.count("*"), F.sum((F.col("size") - 1) / 2)).first()
+        known = checkpoint(index.join(joined, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("component")))
+        parts = known.groupBy("entry", "component").agg(F.count("*").alias("part"))
+        groups = parts.groupBy("entry").agg(F.sum("part").alias("size"), F.max("part").alias("largest"), F.max_by("component", "part").alias("main")).where("size > largest")
+        groups = checkpoint(groups)
+        entries, pairs = groups.agg(F.sum("size"), F.sum(F.col("size") * (F.col("size") - F.col("largest")))).first()
         if not entries:
             return joined
         last = pairs <= PAIRS_PER_ENTRY * entries
         if last:
-            other = known.select("entry", F.col("node").alias("b"), F.col("component").alias("other"))
-            candidates = known.withColumnRenamed("node", "a").join(other, "entry").where("a < b and component <> other")
+            outside = known.join(groups.select("entry", "main"), "entry").where("component <> main").select("entry", F.col("node").alias("other"), F.col("component").alias("apart"))
+            candidates = outside.join(known, "entry").where("component <> apart").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
         else:
-            turns = F.xxhash64(F.lit(turn))  # another order of the nodes each time
-            leaders = known.groupBy("entry").agg(F.min(F.col("node").bitwiseXOR(turns)).bitwiseXOR(turns).alias("leader"))
-            known = checkpoint(known.join(leaders, "entry").where("node <> leader"))
-            candidates = known.select(F.col("leader").alias("a"), F.col("node").alias("b"))
-        links = _verified(candidates.select("a", "b").distinct(), sets, percent)
+            orders = [F.xxhash64(F.lit(turn), F.lit(i)) for i in range(LEADERS)]  # the first node in each order leads
+            known = known.join(groups.select("entry"), "entry")
+            leaders = known.groupBy("entry").agg(*(F.min(F.col("node").bitwiseXOR(o)).bitwiseXOR(o).alias(f"l{i}") for i, o in enumerate(orders)))
+            led = known.join(leaders.select("entry", F.array_distinct(F.array(*leaders.columns[1:])).alias("leaders")), "entry")
+            candidates = led.select(F.explode("leaders").alias("a"), F.col("node").alias("b")).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            known = led.where("not array_contains(leaders, node)")
+        links = _verified(candidates.distinct(), sets, percent)
         joined = connected_components(links.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         if last:
             return joined
