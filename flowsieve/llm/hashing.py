@@ -19,8 +19,8 @@ LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-#: Text bytes hashed at once: arrays of eight bytes per text byte stay near 60 MB.
-SLICE_BYTES = 8 << 20
+#: Text bytes hashed at once: arrays of eight bytes per text byte stay near 16 MB.
+SLICE_BYTES = 2 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -78,6 +78,17 @@ def shingle_hashes(texts: list[bytes], width: int, short_as_one: bool = False) -
     return span_hashes(words, begin, np.minimum(begin + width, first[1:][owner])), owner
 
 
+def distinct_by_text(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of each text, sorted by text, then hash."""
+    order = np.argsort(hashes)
+    small = owner[order].astype(np.uint16) if len(owner) and owner[-1] < 1 << 16 else owner[order]
+    order = order[np.argsort(small, kind="stable")]
+    hashes, owner = hashes[order], owner[order]
+    new = np.ones(len(owner), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return hashes[new], owner[new]
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut record batches into runs of rows of about ``limit`` text bytes; null texts come as empty."""
     for batch in batches:

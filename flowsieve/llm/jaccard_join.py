@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.components import connected_components
-from flowsieve.llm.hashing import LOWER, mix, shingle_hashes, text_slices
+from flowsieve.llm.hashing import LOWER, distinct_by_text, mix, shingle_hashes, text_slices
 from flowsieve.llm.shared_hashes import shared_hashes
 from flowsieve.session import checkpoint
 
@@ -36,25 +36,13 @@ LEADERS = 4
 
 
 def set_keys(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-    """One key for each text's set of hashes."""
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    new = np.ones(len(owner), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    """One key for each text's set of hashes, given each once and by text."""
     total = np.zeros(len(owner) + 1, dtype=np.uint64)
-    np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)) * new, out=total[1:])
+    np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), out=total[1:])
     edge = np.searchsorted(owner, np.arange(n + 1))
     return (total[edge[1:]] - total[edge[:-1]]).view(np.int64)
 
 
-def set_sizes(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-    """Number of distinct hashes of each text."""
-    order = np.lexsort((hashes, owner))
-    new = np.ones(len(owner), dtype=bool)
-    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(owner[order]) != 0)
-    return np.bincount(owner[order][new], minlength=n)
-
-
 def list_combinations(size: int, tokens: list[tuple[int, int]], percent: int) -> set[int]:
     """Index entries of a set of ``size`` tokens, of which ``tokens`` are shared: (documents that hold it, token), rarest first.
 
@@ -167,12 +155,13 @@ def link_similar(docs: DataFrame, width: int = 4, percent: int = 85, id: str = "
     """
 
     def hashes_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return shingle_hashes([t.translate(LOWER) for t in texts], width, short_as_one=True)
+        return distinct_by_text(*shingle_hashes([t.translate(LOWER) for t in texts], width, short_as_one=True))
 
     def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "text"):
-            found = *hashes_of(texts), len(texts)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(set_keys(*found)), pa.array(set_sizes(*found), pa.int64())], ["id", "node", "size"])
+            hashes, owner = hashes_of(texts)
+            sizes = np.bincount(owner, minlength=len(texts))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(set_keys(hashes, owner, len(texts))), pa.array(sizes, pa.int64())], ["id", "node", "size"])
 
     slim = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     sized = checkpoint(slim.mapInArrow(size, "id long, node long, size long"))

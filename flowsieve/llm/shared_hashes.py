@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowsieve.llm.hashing import text_slices
 
 #: Text bytes whose hashes meet in one bucket, which a task holds in memory.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
 MIN_BUCKETS = 64
 
 #: Two bits of every hash are cleared: a bucket gives the top six, so seven bytes hold the rest.
@@ -72,15 +72,23 @@ def shared_hashes(docs: DataFrame, hasher: Hasher, earlier: bool, id: str = "doc
     Returns ``id`` and ``hashes``, an array of binaries of packed unsigned 64-bit
     hashes, for documents that share any; one row for each id. Rows of equal id
     count as one document. Ids must not be null. With ``keyer``, a document's id
-    is the key made from its hashes, so texts with equal hashes count as one.
+    is the key made from its hashes, so texts with equal hashes count as one;
+    ``hasher`` must then give each hash of a text once.
     """
     bits = bucket_count(docs, text).bit_length() - 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "text"):
             hashes, owner = hasher(texts)
-            ids = keyer(hashes, owner, len(texts)) if keyer else batch.column("id").to_numpy(zero_copy_only=False)
-            ids, hashes = _unique(ids[owner], hashes & KEPT_BITS)
+            if keyer:
+                ids = keyer(hashes, owner, len(texts))
+                single = np.zeros(len(texts), dtype=bool)
+                single[np.unique(ids, return_index=True)[1]] = True
+                hashes, owner = hashes[single[owner]] & KEPT_BITS, owner[single[owner]]
+                order = np.argsort(hashes)
+                ids, hashes = ids[owner[order]], hashes[order]
+            else:
+                ids, hashes = _unique(batch.column("id").to_numpy(zero_copy_only=False)[owner], hashes & KEPT_BITS)
             lead, shared = _judge(ids, hashes, earlier)
             bucket = hashes >> np.uint64(64 - bits)
             rows = []
