@@ -29,7 +29,7 @@ from flowsieve.session import checkpoint
 CLASSES = ((64, 1), (4096, 2), (math.inf, 3))
 #: Sets below this size index single tokens only: they have too few for combinations.
 SMALL_SET = 20
-#: All remaining pairs are compared once there are at most so many for each index entry.
+#: All remaining pairs are compared once there are at most so many for each row of the index.
 PAIRS_PER_ENTRY = 16
 #: Documents of an index entry that all its others are compared with in one turn.
 LEADERS = 4
@@ -112,7 +112,7 @@ def _link_groups(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     spark = index.sparkSession
     joined = spark.createDataFrame([], "node long, component long")
-    turn = 0
+    turn, before = 0, math.inf
     while True:
         known = checkpoint(index.join(joined, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("component")))
         parts = known.groupBy("entry", "component").agg(F.count("*").alias("part"))
@@ -121,7 +121,8 @@ def _link_groups(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         entries, pairs = groups.agg(F.sum("size"), F.sum(F.col("size") * (F.col("size") - F.col("largest")))).first()
         if not entries:
             return joined
-        last = pairs <= PAIRS_PER_ENTRY * entries
+        # Where leaders join little, the documents left are alike but not similar, and only comparing them all tells.
+        last = pairs <= PAIRS_PER_ENTRY * entries or 2 * pairs > before
         if last:
             outside = known.join(groups.select("entry", "main"), "entry").where("component <> main").select("entry", F.col("node").alias("other"), F.col("component").alias("apart"))
             candidates = outside.join(known, "entry").where("component <> apart").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
@@ -136,7 +137,7 @@ def _link_groups(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         joined = connected_components(links.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         if last:
             return joined
-        index, turn = known.select("entry", "node"), turn + 1
+        index, turn, before = known.select("entry", "node"), turn + 1, pairs
 
 
 def link_similar(docs: DataFrame, width: int = 4, percent: int = 85, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,7 +170,7 @@ def link_similar(docs: DataFrame, width: int = 4, percent: int = 85, id: str = "
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [np.frombuffer(b"".join(h), dtype=np.int64) for h in batch.column("hashes").to_pylist()]
+            tokens = [np.unique(np.frombuffer(b"".join(h), dtype=np.int64)) for h in batch.column("hashes").to_pylist()]
             keep = [100 * len(t) >= percent * n for t, n in zip(tokens, batch.column("size").to_pylist(), strict=True)]
             kept = pa.array([t for t, k in zip(tokens, keep, strict=True) if k], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c).filter(pa.array(keep)) for c in ("node", "size")), kept], ["node", "size", "tokens"])

@@ -70,8 +70,8 @@ def shared_hashes(docs: DataFrame, hasher: Hasher, earlier: bool, id: str = "doc
     """Hashes that each document shares with another one, or with one of smaller id.
 
     Returns ``id`` and ``hashes``, an array of binaries of packed unsigned 64-bit
-    hashes, for documents that share any; one row for each id. Rows of equal id
-    count as one document. Ids must not be null. With ``keyer``, a document's id
+    hashes, for documents that share any; one row for each id, in which a hash may
+    come twice. Rows of equal id count as one document. Ids must not be null. With ``keyer``, a document's id
     is the key made from its hashes, so texts with equal hashes count as one;
     ``hasher`` must then give each hash of a text once.
     """
