@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.cells import binary_label
-from flowsieve.functions.times import parse_capture_time
+from flowsieve.functions.times import parse_capture_time, wall_micros
 from flowsieve.schema import FLOW_COLUMNS, POSITIVE_CLASS, quote
 
 
@@ -245,3 +245,46 @@ SELECT flow_id, sum(copies) AS rows, count(*) AS distinct_rows, count(DISTINCT "
        sum(copies) - count(*) AS exact_repeats
 FROM d GROUP BY flow_id HAVING sum(copies) > 1
 """
+
+
+def attack_episodes(flows: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """Group the attack flows against each host into episodes, in order of time.
+
+    A flow more than ``gap_seconds`` after the one before it opens a new episode.
+    Only a host's distinct seconds are put in order, so its window holds at most
+    as many rows as the capture has seconds, however many flows hit it. Rows
+    without a readable time are left out.
+
+    Columns: dst_ip, started_at, ended_at, flows, sources, bytes.
+    """
+    size = F.coalesce("totlen_fwd_pkts", F.lit(0)) + F.coalesce("totlen_bwd_pkts", F.lit(0))
+    attacks = flows.where(F.col("label") == POSITIVE_CLASS).select("dst_ip", "src_ip", parse_capture_time(F.col("timestamp")).alias("at"), size.alias("bytes"))
+    per_source = attacks.where("at is not null").groupBy("dst_ip", "at", "src_ip").agg(F.count("*").alias("flows"), F.sum("bytes").alias("bytes"))
+    order = Window.partitionBy("dst_ip").orderBy("at")
+    moments = per_source.select("dst_ip", "at").distinct().withColumn("second", wall_micros(F.col("at")) / 1_000_000)
+    opens = F.coalesce(F.col("second") - F.lag("second").over(order) > gap_seconds, F.lit(True))
+    started = moments.withColumn("opened_at", F.when(opens, F.col("at"))).select("dst_ip", "at", F.max("opened_at").over(order).alias("started_at"))
+    by_source = per_source.join(started, ["dst_ip", "at"]).groupBy("dst_ip", "started_at", "src_ip").agg(
+        F.max("at").alias("ended_at"), F.sum("flows").alias("flows"), F.sum("bytes").alias("bytes")
+    )
+    return by_source.groupBy("dst_ip", "started_at").agg(
+        F.max("ended_at").alias("ended_at"), F.sum("flows").alias("flows"), F.count("src_ip").alias("sources"), F.sum("bytes").alias("bytes")
+    ).select("dst_ip", "started_at", "ended_at", "flows", "sources", "bytes")
+
+
+# Episodes of attack flows by host, numbered by their gaps of over ten minutes.
+ATTACK_EPISODES_SQL = """
+WITH attacks AS (
+    SELECT dst_ip, src_ip, try_strptime("timestamp", '%d/%m/%Y %H:%M:%S') AS moment,
+           coalesce(totlen_fwd_pkts, 0) + coalesce(totlen_bwd_pkts, 0) AS size
+    FROM flow_records WHERE label = 'ddos'
+), marked AS (
+    SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY dst_ip ORDER BY moment) > INTERVAL 10 MINUTE, true) AS opens
+    FROM attacks WHERE moment IS NOT NULL
+), numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY dst_ip ORDER BY moment ROWS UNBOUNDED PRECEDING) AS episode FROM marked
+)
+SELECT dst_ip, min(moment) AS started_at, max(moment) AS ended_at, count(*) AS flows,
+       count(DISTINCT src_ip) AS sources, CAST(sum(size) AS BIGINT) AS bytes
+FROM numbered GROUP BY dst_ip, episode
+"""

@@ -375,8 +375,9 @@ def assign_folds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_test_folds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test and training set sizes of each fold of the modelling table."""
-    return fold_ops.train_test_sizes(spark, _prepared(spark, base_dir).rows, modelling.DEFAULT_K)
+    """Test and training set sizes of each fold (k = 5, seed 404), over all flows of the table."""
+    folded = _flows(spark, base_dir).select(modelling.flow_fold().alias(fold_ops.FOLD_COLUMN))
+    return fold_ops.train_test_sizes(spark, folded, modelling.DEFAULT_K)
 
 
 def fold_feature_selection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -384,20 +385,33 @@ def fold_feature_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     return modelling.fold_feature_selection(_complete(spark, base_dir), FEATURE_COLUMNS)
 
 
+def attack_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attack flows against each host, grouped into episodes at most ten minutes apart."""
+    return traffic_ops.attack_episodes(_flows(spark, base_dir))
+
+
 # Models and validation ----------------------------------------------------------
 
 
-def linear_svc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weights of a linear SVC trained on the whole modelling table."""
+def linear_svc(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Weights of a linear SVC trained on the whole modelling table.
+
+    The fitted model is saved in ``model_path`` for scoring (default: a new folder in the shared one).
+    """
     prepared = _prepared(spark, base_dir)
     model = fit(LINEAR_SVC, prepared.rows)
+    model.save(model_path or new_work_dir(spark, "linear_svc"))
     return svc_weights(model, prepared.names, spark)
 
 
-def random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature importances of a random forest trained on the whole modelling table."""
+def random_forest(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Feature importances of a random forest trained on the whole modelling table.
+
+    The fitted model is saved in ``model_path`` for scoring (default: a new folder in the shared one).
+    """
     prepared = _prepared(spark, base_dir)
     model = fit(RANDOM_FOREST, prepared.rows)
+    model.save(model_path or new_work_dir(spark, "random_forest"))
     return forest_importances(model, prepared.names, spark)
 
 

@@ -161,3 +161,10 @@ def test_quoted_fields_lose_one_pair_of_quotes(spark):
     rows = csv_lines.parse_data_rows(cf, ln).orderBy("row_index").collect()
     assert [r["label"] for r in rows] == ["ddos", None, '"', 'a""b', '"x', 'y"', 'say "hi"', "plain"]
     assert {r["flow_id"] for r in rows} == {f"flow-{i}" for i in range(len(labels))}
+
+
+def test_valid_row_equal_to_the_first_line_is_kept(spark):
+    """A file without a header whose first row is repeated."""
+    row = ",".join(["7"] * 85)
+    files, lines = _tables(spark, [(1, "main_capture", [row, row, "x", row])])
+    assert [(r["line_no"], r["reason"]) for r in csv_lines.quarantine_lines(files, lines).collect()] == [(3, "field_count")]
