@@ -31,8 +31,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by similar text."""
-    return _only(docs, jaccard_join.link_similar(docs).where("doc_id = component_id"))
+    """Keep the first document of each group linked by similar text: at least 80% of five-word shingles in common."""
+    return _only(docs, jaccard_join.link_similar(docs, width=5, percent=80).where("doc_id = component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
