@@ -36,12 +36,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their target weights.
-
-    A document comes as often as the words that the mix takes from it make up its text, rounded.
-    """
-    taken = source_mix.mix_sources(docs, source_mix.cyclic_weights(docs, SOURCE_WEIGHTS))
-    times = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
+    """Repeat or leave out documents so that the sources reach their target weights."""
+    mixed = source_mix.mix_sources(docs, source_mix.cyclic_weights(docs, SOURCE_WEIGHTS))
+    times = source_mix.whole_documents(mixed).select("doc_id", F.col("copies").cast("int").alias("times")).where("times > 0")
     named = docs.select("doc_id", F.struct("*").alias("row"))
     return named.join(times, "doc_id").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 

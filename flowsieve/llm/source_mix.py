@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from flowsieve.llm.texts import word_count
 from flowsieve.session import checkpoint
 
+#: Parts of a document that its share in a mix is counted in, so that sums are exact.
+UNIT = 1 << 20
+#: Documents of similar size are counted in so many parts, so none of them has to meet in one task.
+PARTS = 256
+
 
 def cyclic_weights(docs: DataFrame, weights: Sequence[float], source: str = "source") -> DataFrame:
     """Give the sources, by code point and null last, these weights in turn: columns source and weight."""
@@ -108,3 +113,29 @@ def mix_sources(
     rest = F.col("words") - rounds * F.col("shard_size")
     taken = F.col("size") * rounds + F.greatest(F.lit(0), F.least(rest - F.col("start"), F.col("size")))
     return joined.select(F.col("id").alias(id), F.col("source").alias(source), "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def whole_documents(mixed: DataFrame, seed: int = 404, id: str = "doc_id", source: str = "source") -> DataFrame:
+    """Add ``copies``: how many times a mix of whole documents holds each one.
+
+    ``mixed`` has the columns of :func:`mix_sources`. Rounding each document by
+    itself would drop a source of which less than half is taken. Here a source's
+    documents lie end to end by size, each as long as the part of it that is
+    taken, and one comes as often as it covers a mark; marks are one whole
+    document apart, from a start drawn from ``seed``. So a document comes as
+    often as it is taken on average, and a source's words differ from those
+    taken by little more than a document.
+    """
+    part = F.coalesce(F.round(F.col("taken") * UNIT / F.nullif("size", F.lit(0))), F.lit(0)).cast("long")
+    place = F.struct(F.round(4 * F.log2(F.col("size") + 1)).cast("int").alias("level"), F.pmod(F.xxhash64(F.lit(seed + 2), id), F.lit(PARTS)).alias("part"))
+    laid = checkpoint(mixed.select("*", part.alias("length"), place.alias("place")))
+
+    before = Window.partitionBy("named").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.pmod(F.xxhash64(F.lit(seed + 2), "named"), F.lit(UNIT))
+    sums = laid.groupBy(F.col(source).alias("named"), "place").agg(F.sum("length").alias("sum"))
+    starts = sums.select("named", F.col("place").alias("at"), (first + F.coalesce(F.sum("sum").over(before), F.lit(0))).alias("start"))
+
+    line = Window.partitionBy(source, "place").orderBy("size", id).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = laid.withColumn("end", F.sum("length").over(line)).join(starts, F.col(source).eqNullSafe(F.col("named")) & (F.col("place") == F.col("at")))
+    copies = F.expr(f"(start + end) div {UNIT} - (start + end - length) div {UNIT}")
+    return ends.select(*mixed.columns, copies.alias("copies"))

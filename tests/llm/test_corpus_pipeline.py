@@ -1,6 +1,10 @@
 """Stages of the corpus pipeline on made-up documents."""
 
+from collections import Counter
+
 import corpus_pipeline
+from flowsieve.llm import source_mix
+from flowsieve.llm.queries import SOURCE_WEIGHTS
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -16,3 +20,13 @@ def test_near_copies_of_four_fifths_go(spark):
     rows = [(1, changed()), (2, changed(20, 40)), (3, changed(10, 30, 50, 70, 90)), (4, prose(100, "v"))]
     found = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame([(*r, "a") for r in rows], COLUMNS), "")
     assert sorted(r["doc_id"] for r in found.collect()) == [1, 3, 4]
+
+
+def test_sources_of_few_documents_reach_their_targets(spark):
+    rows = [(i, prose(1 + i * 7 % 90), "ab"[i % 2]) for i in range(3000)] + [(5000 + i, prose(1200), "c") for i in range(40)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    targets = {r["source"]: r["target"] for r in source_mix.mix_sources(docs, source_mix.cyclic_weights(docs, SOURCE_WEIGHTS)).collect()}
+    found = Counter()
+    for r in corpus_pipeline.mix_sources(spark, docs, "").collect():
+        found[r["source"]] += len(r["text"].split())
+    assert all(abs(found[s] - t) <= 0.01 * t + 1200 * (s == "c") for s, t in targets.items()), (found, targets)
