@@ -15,9 +15,20 @@ from flowsieve.session import new_work_dir
 from flowsieve.sources.tables import read_table
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Documents whose id is among ``chosen``."""
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+#: Column that tells all rows apart, also those without id and repeated ones.
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a key for each row, written so that the keys stay the same whenever they are read."""
+    path = new_work_dir(docs.sparkSession, "keyed")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Documents whose row key is among ``chosen``."""
+    return rows.join(chosen, ROW, "left_semi").drop(ROW)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,21 +37,29 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents with equal text."""
-    return _only(docs, exact_dedup.group_copies(docs).where("kept"))
+    """Keep one of each group of documents with equal text: the one with the largest id."""
+    rows = _keyed(docs)
+    groups = exact_dedup.group_copies(rows.select(F.struct("doc_id", ROW).alias("id"), "text"), id="id")
+    return _only(rows, groups.where("kept").select(f"id.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by similar text: at least 80% of five-word shingles in common."""
-    return _only(docs, jaccard_join.link_similar(docs, width=5, percent=80).where("doc_id = component_id"))
+    rows = _keyed(docs)
+    groups = jaccard_join.link_similar(rows, width=5, percent=80, id=ROW).join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW)).alias("first")
+    return _only(rows, groups.groupBy("component_id").agg(first).select(f"first.{ROW}"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    mixed = source_mix.mix_sources(docs, source_mix.cyclic_weights(docs, SOURCE_WEIGHTS))
-    times = source_mix.whole_documents(mixed).select("doc_id", F.col("copies").cast("int").alias("times")).where("times > 0")
-    named = docs.select("doc_id", F.struct("*").alias("row"))
-    return named.join(times, "doc_id").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
+    rows = _keyed(docs)
+    # Keys follow the order in storage; drawn by content, the mix is the same for the same documents.
+    drawn = rows.select(F.xxhash64(*docs.columns).alias("content"), "text", "source", ROW)
+    mixed = source_mix.mix_sources(drawn, source_mix.cyclic_weights(docs, SOURCE_WEIGHTS), id="content", carry=[ROW])
+    times = source_mix.whole_documents(mixed, id="content").select(ROW, F.col("copies").cast("int").alias("times")).where("times > 0")
+    named = rows.select(ROW, F.struct(*docs.columns).alias("row"))
+    return named.join(times, ROW).select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

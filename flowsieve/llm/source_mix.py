@@ -70,7 +70,8 @@ def apportion(rows: DataFrame, weight: str, seats: Column, by: Sequence[str], ke
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, share: float = 1.0, most: float = 3.0, block: int = 64, seed: int = 404, id: str = "doc_id", text: str = "text", source: str = "source"
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, most: float = 3.0, block: int = 64, seed: int = 404, id: str = "doc_id", text: str = "text", source: str = "source",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Choose how many words of each document a mix of ``share`` times all words takes.
 
@@ -84,10 +85,10 @@ def mix_sources(
 
     Returns one row per row of ``docs``: the id, source, ``size`` (words; 0 for
     null texts), ``source_size``, ``target`` (its source's) and ``taken`` (words,
-    repeats counted). Null sources form one source. The same rows and seed give
+    repeats counted), then the columns of ``docs`` named in ``carry``. Null sources form one source. The same rows and seed give
     the same mix.
     """
-    sized = checkpoint(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(text).alias("size")))
+    sized = checkpoint(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"), *carry))
     shards = max(1, math.ceil(math.sqrt(sized.count())))
     sized = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(shards)))
 
@@ -112,7 +113,7 @@ def mix_sources(
     rounds = F.coalesce(F.expr("words div nullif(shard_size, 0)"), F.lit(0))
     rest = F.col("words") - rounds * F.col("shard_size")
     taken = F.col("size") * rounds + F.greatest(F.lit(0), F.least(rest - F.col("start"), F.col("size")))
-    return joined.select(F.col("id").alias(id), F.col("source").alias(source), "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return joined.select(F.col("id").alias(id), F.col("source").alias(source), "size", "source_size", "target", taken.cast("long").alias("taken"), *carry)
 
 
 def whole_documents(mixed: DataFrame, seed: int = 404, id: str = "doc_id", source: str = "source") -> DataFrame:
