@@ -70,9 +70,7 @@ def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def group_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents with equal text, the one that stays, and every text's digest."""
-    docs = read_table(spark, base_dir, "documents")
-    digests = docs.select("doc_id", exact_dedup.text_digest("text").alias("text_sha256"))
-    return exact_dedup.group_copies(docs).join(digests, "doc_id")
+    return exact_dedup.group_copies(read_table(spark, base_dir, "documents"), digest="text_sha256")
 
 
 def link_similar(spark: SparkSession, base_dir: str) -> DataFrame:

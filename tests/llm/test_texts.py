@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 import tiktoken
 
-from flowsieve.llm import byte_bpe, exact_dedup, quality_rules, source_mix, url_rules
+from flowsieve.llm import byte_bpe, exact_dedup, quality_rules, queries, source_mix, url_rules
 from flowsieve.llm.queries import URL_RULES, vocabulary_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -43,6 +43,14 @@ def test_copies_match_plain_groups(odd_docs, odd_texts):
     assert sorted(map(tuple, exact_dedup.group_copies(odd_docs).collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_every_row_has_its_group_and_digest(spark, odd_docs, odd_texts, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.group_copies(spark, str(tmp_path)).collect()
+    digests = [(i, hashlib.sha256((t or "").translate(LOWER).encode()).hexdigest()) for i, t in odd_texts]
+    assert sorted(((r["doc_id"], r["text_sha256"]) for r in found), key=repr) == sorted(digests, key=repr)
+    assert sorted((tuple(r)[:4] for r in found), key=repr) == sorted(map(tuple, exact_dedup.group_copies(odd_docs).collect()), key=repr)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
 def test_tokens_match_the_reference_encoder(spark, odd_docs, odd_texts):
     ranks = byte_bpe.read_ranks(vocabulary_path())
