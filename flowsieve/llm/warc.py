@@ -17,10 +17,15 @@ UPDATED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires
 STRETCH_SECONDS = 86_400
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Records of uncompressed or gzipped archive files, one string ``record`` each, without the version line."""
-    lines = spark.read.option("lineSep", f"{VERSION}{LINE}").text(path)
-    return lines.where("value <> ''").select(F.col("value").alias("record"))
+def read_records(spark: SparkSession, path: str, version: str = VERSION) -> DataFrame:
+    """Records of uncompressed or gzipped archive files, one string ``record`` each, without the version line.
+
+    All files must be of that ``version``, such as ``WARC/1.0``; a file of
+    another one raises an error, as its records can't be told apart.
+    """
+    lines = spark.read.option("lineSep", f"{version}{LINE}").text(path)
+    other = F.raise_error(F.concat(F.lit(f"expected records of {version}, found "), F.substring_index("value", LINE, 1)))
+    return lines.where("value <> ''").select(F.when(F.col("value").startswith("WARC/"), other).otherwise(F.col("value")).alias("record"))
 
 
 def headers_of(block: Column) -> Column:

@@ -1,3 +1,5 @@
+import pytest
+
 from flowsieve.llm import warc
 
 
@@ -45,3 +47,11 @@ def test_records_are_read_from_files(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes("".join(f"WARC/1.1\r\n{r}" for r in RECORDS).encode())
     records = warc.read_records(spark, str(tmp_path / "a.warc"))
     assert sorted(r["record"] for r in records.collect()) == sorted(RECORDS)
+
+
+def test_files_of_another_version(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes("".join(f"WARC/1.0\r\n{r}" for r in RECORDS).encode())
+    records = warc.read_records(spark, str(tmp_path / "a.warc"), "WARC/1.0")
+    assert sorted(r["record"] for r in records.collect()) == sorted(RECORDS)
+    with pytest.raises(Exception, match="expected records of WARC/1.1, found WARC/1.0"):
+        warc.read_records(spark, str(tmp_path / "a.warc")).collect()
