@@ -66,7 +66,8 @@ def cut_pieces(texts: list[bytes], width: int) -> Pieces:
         turn = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
         start, owner, stop = (np.repeat(x, parts) for x in (start, owner, stop))
         start = start + turn * MOST_STRINGS
-    return Pieces(data, least[start] & KEPT_BITS, owner, start, np.minimum(stop - start, MOST_STRINGS))
+    # The smallest of many hashes has mostly zeros on top; mixed again, anchors spread over the whole range.
+    return Pieces(data, mix(least[start]) & KEPT_BITS, owner, start, np.minimum(stop - start, MOST_STRINGS))
 
 
 #: Text bytes in the corpus for each group of anchors that meet in one task.

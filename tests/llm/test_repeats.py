@@ -54,6 +54,12 @@ def test_every_string_is_in_one_piece():
     assert sorted(places) == [(o, i) for o, t in enumerate(texts) for i in range(len(t) - 49)]
 
 
+def test_anchors_spread_over_the_hash_range():
+    text = np.random.default_rng(3).integers(97, 123, 200_000, dtype=np.uint8).tobytes()
+    top = suffix_dedup.cut_pieces([text], 50).anchor >> np.uint64(58)
+    assert np.bincount(top.astype(np.int64), minlength=64).max() < 0.03 * len(top)
+
+
 def test_index_finds_matches_of_smaller_owners(monkeypatch):
     base = np.random.default_rng(2).choice(np.frombuffer(b"abc\0", np.uint8), 300)
     for bits in (10, 21):
