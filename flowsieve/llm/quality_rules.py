@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm.texts import WORD, filled
 
+#: Languages whose function words are listed.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 #: Very common function words of English, German, French and Spanish.
 STOP_WORDS = (
     "the of and to a in is that for it was on are with as by this from be at or an "
@@ -26,7 +28,7 @@ class Rule:
     """The ratio ``part`` / ``whole`` of two measures must lie between ``least`` and ``most``.
 
     It only judges documents of at least ``from_words`` words, as ratios of very
-    short texts say little.
+    short texts say little. With ``languages``, it only judges documents in one of them.
     """
 
     name: str
@@ -35,13 +37,14 @@ class Rule:
     least: float = 0.0
     most: float = float("inf")
     from_words: int = 10
+    languages: tuple[str, ...] = ()
 
 
-#: Thresholds for running prose: none of them depends on the language.
+#: Thresholds for running prose. Only the one for stop words depends on the language.
 PROSE_RULES = (
     Rule("word_length", "word_chars", "n_words", 2.0, 15.0),
     Rule("symbols", "n_symbols", "n_words", most=0.2),
-    Rule("stop_words", "n_stop_words", "n_words", least=0.02, from_words=80),
+    Rule("stop_words", "n_stop_words", "n_words", least=0.02, from_words=80, languages=STOP_WORD_LANGUAGES),
     Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.5),
 )
 
@@ -108,37 +111,41 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     return split.select("row", *(c.cast("long").alias(name) for name, c in counts.items()))
 
 
-def broken_rules(rules: Sequence[Rule]) -> Column:
+def broken_rules(rules: Sequence[Rule], language: Column) -> Column:
     """Names of the rules that a row of measures breaks; documents without the whole (no words) pass it."""
 
     def breaks(rule: Rule) -> Column:
         ratio = F.col(rule.part) / F.nullif(rule.whole, F.lit(0))
         bad = ~ratio.between(rule.least, rule.most) & (F.col("n_words") >= rule.from_words)
+        if rule.languages:
+            bad &= language.isin(*rule.languages)
         return F.when(F.coalesce(bad, F.lit(False)), F.lit(rule.name))
 
     return F.array_compact(F.array(*map(breaks, rules)))
 
 
-def _judged(docs: DataFrame, rules: Sequence[Rule], text: str) -> DataFrame:
+def _judged(docs: DataFrame, rules: Sequence[Rule], text: str, lang: str) -> DataFrame:
+    language = F.lower(F.substring_index(F.col("row")[lang], "-", 1)) if lang in docs.columns else F.lit(None).cast("string")
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    judged = measure(docs, text).withColumns({"base_failed": base, "broken": broken_rules(rules)})
+    judged = measure(docs, text).withColumns({"base_failed": base, "broken": broken_rules(rules, language)})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, id: str = "doc_id", text: str = "text") -> DataFrame:
+def judge_quality(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Measure every document and judge it by ``rules``.
 
     Returns one row per row of ``docs``: the id, the measures, ``base_failed``
     (under 10 words, or over a fifth of them in repeated five-word windows),
     ``broken`` (names of the rules it breaks) and ``kept`` (neither). Null and
-    empty texts fail.
+    empty texts fail. ``lang`` holds language codes such as ``en`` or ``en-GB``;
+    where it is null or missing, rules for certain languages don't apply.
     """
-    judged = _judged(docs, rules, text)
+    judged = _judged(docs, rules, text, lang)
     return judged.select(F.col("row")[id].alias(id), *judged.columns[1:])
 
 
-def keep_good(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
     # Spark would move a plain filter below the measures and compute each one anew for every use.
     verdict = F.inline(F.array(F.struct(F.col("kept").alias("passes"))))
-    return _judged(docs, rules, text).select("row", verdict).where("passes").select("row.*")
+    return _judged(docs, rules, text, lang).select("row", verdict).where("passes").select("row.*")

@@ -34,6 +34,15 @@ def test_measures_match_plain_counts(odd_docs, odd_texts):
     assert quality_rules.keep_good(odd_docs).columns == odd_docs.columns and quality_rules.keep_good(odd_docs).count() == kept > 0
 
 
+def test_stop_words_judge_only_languages_that_have_them_listed(spark):
+    """Made-up words, none of them a stop word."""
+    text = " ".join(f"слово{i}" for i in range(100))
+    docs = spark.createDataFrame([(1, text, "ru"), (2, text, "en"), (3, text, "de-AT"), (4, text, None)], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["broken"] for r in quality_rules.judge_quality(docs).collect()}
+    assert found == {1: [], 2: ["stop_words"], 3: ["stop_words"], 4: []}
+    assert sorted(r["doc_id"] for r in quality_rules.keep_good(docs).collect()) == [1, 4]
+
+
 def test_copies_match_plain_groups(odd_docs, odd_texts):
     groups = {}
     for i, t in odd_texts:
