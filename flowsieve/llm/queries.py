@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import byte_bpe, exact_dedup, jaccard_join, line_quality, quality_rules, source_mix, substring_dedup, suffix_dedup, url_rules
+from flowsieve.llm import byte_bpe, exact_dedup, importance, jaccard_join, line_quality, piece_counts, quality_rules, source_mix, substring_dedup, suffix_dedup, url_rules
 from flowsieve.sources.tables import read_table
 
 #: Weights of the sources in order of name, in turn.
@@ -21,6 +21,10 @@ URL_RULES = (
 )
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+#: Tokens that a model takes at once; longer documents have to be cut.
+CONTEXT_TOKENS = 4096
 
 
 def vocabulary_path() -> str:
@@ -81,3 +85,15 @@ def link_similar(spark: SparkSession, base_dir: str) -> DataFrame:
 def judge_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Host, path and verdict of every page's URL."""
     return url_rules.judge_urls(read_table(spark, base_dir, "pages"), [*URL_RULES, *url_rules.PAGE_PATTERNS])
+
+
+def resample_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark's texts."""
+    return importance.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def count_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they are more than a model takes at once."""
+    model = piece_counts.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    counted = piece_counts.count_tokens(read_table(spark, base_dir, "documents"), model)
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
