@@ -2,15 +2,15 @@
 
 Every word and every pair of neighbouring words falls into a bucket by its CRC-32.
 A bucket that is more usual in the target than in the corpus speaks for a document.
-Tasks know the buckets of frequent words and pairs beforehand; the CRC of any other
-feature is worked out where it stands, a pair's from the state after its first word.
+Tasks know the CRC states of frequent words and the buckets of pairs of the most
+frequent ones beforehand. The CRC of any other word is worked out where it stands,
+and that of a pair from the states of both words.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -18,106 +18,107 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.llm.hashing import text_slices, word_bounds
+from flowsieve.llm.spans import number_spans, places_in
 from flowsieve.session import checkpoint
 
 BUCKETS = 10_000
-#: Features that make up at least one in so many of their kind are frequent; there can't be more of them.
+#: Words that make up at least one in so many of a corpus are known beforehand; there can't be more of them.
 FREQUENT = 1 << 16
-#: Distinct features that a task adds up before it passes them on, and that it remembers the CRC of.
-HELD = 400_000
+#: Pairs of words that make up at least one in so many are known beforehand.
+PAIRED = 1 << 9
+#: Longer words (bytes) are never taken for frequent, and their pairs are hashed one by one.
+LONG = 62
 
 #: Lower-cases A to Z and turns every other ASCII character but digits into a space.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() and not chr(b).isupper() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words of a text as UTF-8; none for null."""
-    return (text or "").encode().translate(WORD_BYTES).split()
+@lru_cache(maxsize=1)
+def shifts() -> np.ndarray:
+    """What each byte of a CRC-32 becomes when up to ``LONG`` + 1 bytes follow: by their number, the byte's place and its value."""
+    step = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        step = (step >> 1) ^ np.where(step & 1, np.uint32(0xEDB88320), np.uint32(0))
+    state = [np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]]
+    for _ in range(LONG + 1):
+        state.append((state[-1] >> 8) ^ step[state[-1] & 255])
+    return np.stack(state)
 
 
-class Remembered(dict):
-    """Values worked out when first asked for, besides those known from the start."""
+def pair_states(first: np.ndarray, second: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """CRC of two strings on end, from both CRCs and the size of the second."""
+    table = shifts()
+    return second ^ table[size, 0, first & 255] ^ table[size, 1, first >> 8 & 255] ^ table[size, 2, first >> 16 & 255] ^ table[size, 3, first >> 24]
 
-    def __init__(self, known: dict, work_out):
-        super().__init__(known)
-        self.known, self.work_out = known, work_out
 
-    def __missing__(self, feature):
-        if len(self) >= len(self.known) + HELD:
-            self.clear()
-            self.update(self.known)
-        found = self[feature] = self.work_out(feature)
-        return found
+def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Text and number of each word, and the distinct words."""
+    data = b" ".join(texts).translate(WORD_BYTES) + b" "
+    start, end = word_bounds(data)
+    offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    owner = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, offsets)))
+    letters = np.frombuffer(data, dtype=np.uint8)
+    return owner, *number_spans(letters[letters != 32], np.append(0, np.cumsum(end - start)))
 
 
 class Features:
-    """Buckets of the words and word pairs of texts."""
-
-    def __init__(self, states: dict[bytes, int], pairs: dict[tuple[bytes, bytes], int]):
-        self.states = Remembered(states, crc32)
-        self.pairs = Remembered(pairs, lambda pair: crc32(b" " + pair[1], self.states[pair[0]]) % BUCKETS)
-
-    def buckets(self, words: list[bytes]) -> np.ndarray:
-        """Bucket of every word, then of every pair."""
-        states = np.fromiter(map(self.states.__getitem__, words), np.int64, len(words))
-        pairs = np.fromiter(map(self.pairs.__getitem__, pairwise(words)), np.int64, max(0, len(words) - 1))
-        return np.concatenate((states % BUCKETS, pairs))
-
-
-def frequent_features(docs: DataFrame, text: str = "text") -> Features:
-    """CRC states of frequent words and buckets of frequent pairs.
-
-    A task leaves out pairs that are rare among those it adds up at once, as most
-    are and always will be. That decides only where a pair's CRC is worked out.
-    """
+    """Buckets of the words and word pairs of texts. ``words`` are frequent ones, the most frequent first, of which ``paired`` have pairs known beforehand."""
+
+    def __init__(self, words: list[bytes], paired: int):
+        self.words = pa.array(words, pa.binary())
+        self.states = self.states_of(words)
+        every = np.arange(paired)
+        first, second, size = self.states
+        self.pairs = pair_states(first[every][:, None], second[every], size[every]) % BUCKETS
+
+    @staticmethod
+    def states_of(words: list[bytes]) -> np.ndarray:
+        """Of each word its CRC, its CRC with a space before it, and its size with that space."""
+        return np.array([(crc32(w), crc32(b" " + w), len(w) + 1) for w in words], dtype=np.uint32).reshape(-1, 3).T
+
+    def buckets(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text and bucket of every feature, first of the words, then of the pairs; and the number of words of each text."""
+        owner, number, distinct = words_of(texts)
+        place = places_in(distinct, self.words)
+        states = np.zeros((3, len(distinct)), dtype=np.uint32)
+        states[:, place >= 0] = self.states[:, place[place >= 0]]
+        states[:, place < 0] = self.states_of(distinct.filter(pa.array(place < 0)).to_pylist())
+
+        follows = owner[1:] == owner[:-1]
+        a, b = number[:-1][follows], number[1:][follows]
+        pairs = np.zeros(len(a), dtype=np.uint32)
+        known = (np.maximum(place[a], place[b]) < len(self.pairs)) & (np.minimum(place[a], place[b]) >= 0)
+        pairs[known] = self.pairs[place[a[known]], place[b[known]]]
+        usual = ~known & (states[2][b] <= LONG + 1)
+        pairs[usual] = pair_states(states[0][a[usual]], states[1][b[usual]], states[2][b[usual]]) % BUCKETS
+        for i in np.flatnonzero(~known & ~usual):
+            pairs[i] = crc32(b" " + distinct[b[i]].as_py(), int(states[0][a[i]])) % BUCKETS
+        return np.concatenate((owner, owner[1:][follows])), np.concatenate((states[0][number] % BUCKETS, pairs)), np.bincount(owner, minlength=len(texts))
+
+
+def frequent_words(docs: DataFrame, text: str = "text") -> Features:
+    """The features of a corpus, with its frequent words known beforehand."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: Counter[bytes] = Counter()
-        pairs: Counter[tuple[bytes, bytes]] = Counter()
-
-        def send(rows: list[tuple[bytes | None, bytes | None, int]]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.binary(), pa.binary(), pa.int64()))], ["a", "b", "times"])
-
-        def send_pairs() -> pa.RecordBatch:
-            total = pairs.total()
-            rows = [(*pair, n) for pair, n in pairs.items() if n > 1 and n * FREQUENT >= total]
-            pairs.clear()
-            return send([*rows, (None, None, total)])
-
-        def send_words() -> pa.RecordBatch:
-            rows = [(word, None, n) for word, n in words.items()]
-            words.clear()
-            return send(rows)
-
-        for batch in batches:
-            for whole in batch.column("text").to_pylist():
-                found = words_of(whole)
-                words.update(found)
-                pairs.update(pairwise(found))
-                if len(pairs) > HELD:
-                    yield send_pairs()
-                if len(words) > HELD:
-                    yield send_words()
-        yield send_pairs()
-        yield send_words()
-
-    counts = checkpoint(docs.select(F.col(text).alias("text")).mapInArrow(find, "a binary, b binary, times long").groupBy("a", "b").agg(F.sum("times").alias("times")))
-    is_word = F.col("a").isNotNull() & F.col("b").isNull()
-    words, pairs = counts.agg(F.sum(F.when(is_word, F.col("times"))), F.sum(F.when(F.isnull("a"), F.col("times")))).first()
-    usual = counts.where(F.col("a").isNotNull() & (F.col("times") * FREQUENT >= F.when(is_word, F.lit(words or 0)).otherwise(F.lit(pairs or 0)))).select("a", "b").collect()
-    states = {bytes(a): crc32(a) for a, b in usual if b is None}
-    return Features(states, {(bytes(a), bytes(b)): crc32(b" " + b, crc32(a)) % BUCKETS for a, b in usual if b is not None})
+        for _, texts in text_slices(batches, "text"):
+            _, number, distinct = words_of(texts)
+            yield pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(number, minlength=len(distinct)), pa.int64())], ["word", "times"])
+
+    found = docs.select(F.col(text).alias("text")).mapInArrow(find, "word binary, times long").where(F.octet_length("word") <= LONG)
+    counts = checkpoint(found.groupBy("word").agg(F.sum("times").alias("times")))
+    total = counts.agg(F.sum("times")).first()[0] or 0
+    usual = sorted(((n, bytes(w)) for w, n in counts.where(F.col("times") * FREQUENT >= total).collect()), reverse=True)
+    return Features([w for _, w in usual], sum(n * PAIRED >= total for n, _ in usual))
 
 
 def bucket_totals(docs: DataFrame, features: Features, text: str = "text") -> DataFrame:
     """Number of features of all texts in each ``bucket`` that has any: ``total``."""
-    known = features.states.known, features.pairs.known
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, sums = Features(*known), np.zeros(BUCKETS, dtype=np.int64)
-        for batch in batches:
-            for whole in batch.column("text").to_pylist():
-                sums += np.bincount(own.buckets(words_of(whole)), minlength=BUCKETS)
+        sums = np.zeros(BUCKETS, dtype=np.int64)
+        for _, texts in text_slices(batches, "text"):
+            sums += np.bincount(features.buckets(texts)[1], minlength=BUCKETS)
         filled = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(sums[filled])], ["bucket", "total"])
 
@@ -142,18 +143,14 @@ def bucket_gains(corpus: DataFrame, target: DataFrame) -> list[int]:
 
 def weigh_documents(docs: DataFrame, features: Features, gains: list[int], id: str = "doc_id", text: str = "text") -> DataFrame:
     """For every row the id, ``n_words``, ``n_features`` and ``weight``, the mean gain of its features rounded down (0 without any)."""
-    known = features.states.known, features.pairs.known
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, gain = Features(*known), np.array(gains, dtype=np.int64)
-        for batch in batches:
-            rows = []
-            for whole in batch.column("text").to_pylist():
-                words = words_of(whole)
-                found = own.buckets(words)
-                rows.append((len(words), len(found), int(gain[found].sum()) // max(1, len(found))))
-            columns = [pa.array([r[i] for r in rows], pa.int64()) for i in range(3)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_words", "n_features", "weight"])
+        gain = np.array(gains, dtype=np.int64)
+        for batch, texts in text_slices(batches, "text"):
+            owner, bucket, words = features.buckets(texts)
+            count = np.bincount(owner, minlength=len(texts))
+            weight = np.bincount(owner, gain[bucket], len(texts)).astype(np.int64) // np.maximum(count, 1)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(words), pa.array(count), pa.array(weight)], ["id", "n_words", "n_features", "weight"])
 
     slim = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     return slim.mapInArrow(weigh, f"id {slim.schema['id'].dataType.simpleString()}, n_words long, n_features long, weight long").withColumnRenamed("id", id)
@@ -176,7 +173,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words:
     without id share one random part. An empty target weighs all buckets by how
     rare they are in ``docs``.
     """
-    features = frequent_features(docs, text)
+    features = frequent_words(docs, text)
     gains = bucket_gains(bucket_totals(docs, features, text), bucket_totals(target, features, text))
     weighed = checkpoint(weigh_documents(docs, features, gains, id, text).withColumn("score", F.col("weight") + random_part(id, seed)))
 

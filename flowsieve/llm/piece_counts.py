@@ -2,40 +2,47 @@
 
 A piece of the vocabulary has spaces only at its front, so no token reaches over
 the start of a run of spaces. What lies between two such starts, a pre-token,
-has the same number of tokens in every text. So each distinct pre-token is
-counted once for the whole corpus, and a text's count is a sum over its
-pre-tokens.
+has the same number of tokens in every text. So distinct pre-tokens are counted
+once, and a text's count is a sum over its pre-tokens.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.llm.hashing import text_slices
+from flowsieve.llm.spans import number_spans, places_in
 from flowsieve.session import checkpoint
 
 #: Pre-tokens that make up at least one in so many of a corpus are sent to every task; there can't be more of them.
-FREQUENT = 1 << 16
-#: Longer pre-tokens hardly ever repeat, and are counted where they stand.
+FREQUENT = 1 << 17
+#: Longer pre-tokens (bytes) are never taken for frequent, so what is sent stays small.
 LONG = 64
-#: Distinct pre-tokens that a task adds up before it passes them on.
-HELD = 200_000
+#: Text bytes whose pre-tokens a task looks at together.
+SLICE_BYTES = 8 << 20
 
-#: The model writes spaces as U+2581, and takes that character for a space.
+#: The model writes spaces as this character, and takes it for a space.
 SPACE = "▁"
-_pre_tokens = re.compile(r" ( *[^ ]*)").findall
 
 
-def pre_tokens(text: str) -> list[str]:
-    """Pre-tokens of a text, each without its first space; the model puts one before every text that isn't empty."""
-    return _pre_tokens(f" {text.replace(SPACE, ' ')}") if text else []
+def pre_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Text and number of each pre-token, and the distinct ones; the model puts a space before every text that isn't empty."""
+    texts = [b" " + t.replace(SPACE.encode(), b" ") if t else t for t in texts]
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+    starts = data == 32
+    starts[1:] &= data[:-1] != 32
+    starts[offsets[:-1][np.diff(offsets) > 0]] = True
+    start = np.flatnonzero(starts)
+    owner = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, offsets)))
+    return owner, *number_spans(data, np.append(start, len(data)))
 
 
 class PieceCounter:
@@ -49,9 +56,10 @@ class PieceCounter:
         self.encode = pieces.encode
         self.space = len(self.encode("a ")) - len(self.encode("a"))
 
-    def count(self, found: list[str]) -> list[int]:
-        """Tokens of each pre-token."""
-        return [len(ids) if text else self.space for text, ids in zip(found, self.encode(found, num_threads=1), strict=True)]
+    def count(self, found: pa.Array) -> list[int]:
+        """Tokens of each pre-token; its first space is the one that the model adds."""
+        texts = [p[1:].decode() for p in found.to_pylist()]
+        return [len(ids) if text else self.space for text, ids in zip(texts, self.encode(texts, num_threads=1), strict=True)]
 
 
 @lru_cache(maxsize=2)
@@ -66,27 +74,23 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def count_pre_tokens(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
-    """Every distinct pre-token of up to ``LONG`` characters: ``piece``, ``times`` (in all texts) and ``tokens`` (of one)."""
+def frequent_pre_tokens(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """Pre-tokens that make up at least one in ``FREQUENT`` of all: ``piece`` and ``tokens``, how many it has."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[str] = Counter()
-        send = lambda: pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], ["piece", "times"])
-        for batch in batches:
-            for whole in batch.column("text").to_pylist():
-                held.update(p for p in pre_tokens(whole or "") if len(p) <= LONG)
-                if len(held) > HELD:
-                    yield send()
-                    held.clear()
-        yield send()
+        for _, texts in text_slices(batches, "text", SLICE_BYTES):
+            _, number, distinct = pre_tokens(texts)
+            yield pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(number, minlength=len(distinct)), pa.int64())], ["piece", "times"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = piece_counter(model).count(batch.column("piece").to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.int64())], ["piece", "times", "tokens"])
+            tokens = piece_counter(model).count(batch.column("piece"))
+            yield pa.RecordBatch.from_arrays([batch.column("piece"), pa.array(tokens, pa.int64())], ["piece", "tokens"])
 
-    found = docs.select(F.col(text).alias("text")).mapInArrow(find, "piece string, times long")
-    return found.groupBy("piece").agg(F.sum("times").alias("times")).mapInArrow(count, "piece string, times long, tokens long")
+    found = docs.select(F.col(text).alias("text")).mapInArrow(find, "piece binary, times long").where(F.octet_length("piece") <= LONG)
+    counts = checkpoint(found.groupBy("piece").agg(F.sum("times").alias("times")))
+    total = counts.agg(F.sum("times")).first()[0] or 0
+    return counts.where(F.col("times") * FREQUENT >= total).select("piece").mapInArrow(count, "piece binary, tokens long")
 
 
 def count_tokens(docs: DataFrame, model: bytes, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -94,28 +98,23 @@ def count_tokens(docs: DataFrame, model: bytes, id: str = "doc_id", text: str =
 
     The counts are those of the sentencepiece library without begin, end or other
     special tokens. Null and empty texts have none. Rows may repeat or lack an id.
+
+    Frequent pre-tokens are counted once and joined to each document's in
+    memory. A task counts the rare ones itself, once for many documents: finding
+    another task that knows one costs more than counting it.
     """
-    known = checkpoint(count_pre_tokens(docs, model, text))
-    total = known.agg(F.sum("times")).first()[0] or 0
-    frequent = dict(known.where(F.col("times") * FREQUENT >= total).select("piece", "tokens").collect())
+    frequent = frequent_pre_tokens(docs, model, text).toArrow()
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums, rare = [], []
-            for whole in batch.column("text").to_pylist():
-                times = Counter(pre_tokens(whole or ""))
-                rest = [(p, n) for p, n in times.items() if p not in frequent]
-                long = [(p, n) for p, n in rest if len(p) > LONG]
-                own = sum(n * frequent[p] for p, n in times.items() if p in frequent)
-                sums.append(own + sum(n * c for (_, n), c in zip(long, piece_counter(model).count([p for p, _ in long]), strict=True)))
-                rare.append([{"piece": p, "times": n} for p, n in rest if len(p) <= LONG])
-            kind = pa.list_(pa.struct([("piece", pa.string()), ("times", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_bytes"), pa.array(sums, pa.int64()), pa.array(rare, kind)], ["id", "n_bytes", "sum", "rare"])
-
-    slim = docs.select(F.col(id).alias("id"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), F.col(text).alias("text"))
-    kind = slim.schema["id"].dataType.simpleString()
-    summed = checkpoint(slim.mapInArrow(add, f"id {kind}, n_bytes long, sum long, rare array<struct<piece: string, times: long>>"))
-    rows = summed.withColumn("row", F.monotonically_increasing_id())  # the rows are stored, so their keys stay
-    rare = rows.select("row", F.inline("rare")).withColumnRenamed("times", "n").join(known, "piece")
-    rest = rare.groupBy("row").agg(F.sum(F.col("n") * F.col("tokens")).alias("rest"))
-    return rows.join(rest, "row", "left").select(F.col("id").alias(id), "n_bytes", (F.col("sum") + F.coalesce("rest", F.lit(0))).alias("n_tokens"))
+        known, tokens = frequent.column("piece").combine_chunks(), frequent.column("tokens").to_numpy()
+        for batch, texts in text_slices(batches, "text", SLICE_BYTES):
+            owner, number, distinct = pre_tokens(texts)
+            place = places_in(distinct, known)
+            counts = np.zeros(len(distinct), dtype=np.int64)
+            counts[place >= 0] = tokens[place[place >= 0]]
+            counts[place < 0] = piece_counter(model).count(distinct.filter(pa.array(place < 0)))
+            sums = np.bincount(owner, counts[number], len(texts)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([*map(len, texts)], pa.int64()), pa.array(sums)], ["id", "n_bytes", "n_tokens"])
+
+    slim = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    return slim.mapInArrow(add, f"id {slim.schema['id'].dataType.simpleString()}, n_bytes long, n_tokens long").withColumnRenamed("id", id)

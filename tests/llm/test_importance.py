@@ -35,11 +35,13 @@ def plainly(rows, target):
     return sorted((tuple(r[:5]) for r in out), key=repr)
 
 
-@pytest.mark.parametrize("frequent, held", [(1 << 16, 400_000), (30, 40), (0, 5)])
-def test_equals_plain_python(spark, odd_docs, odd_texts, monkeypatch, frequent, held):
+@pytest.mark.parametrize("frequent, paired", [(1 << 16, 1 << 9), (60, 30), (0, 0)])
+def test_equals_plain_python(spark, odd_docs, odd_texts, monkeypatch, frequent, paired):
     """Whether all, some or no features are known beforehand."""
     monkeypatch.setattr(importance, "FREQUENT", frequent)
-    monkeypatch.setattr(importance, "HELD", held)
+    monkeypatch.setattr(importance, "PAIRED", paired)
+    odd_texts = [*odd_texts, (900, "x" * 61 + " " + "y" * 62 + " a " + "z" * 63 + " b b"), (901, "w" * 70 + " " + "v" * 90)]
+    odd_docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(odd_texts[-2:], "doc_id long, text string"))
     target = ["Kan lo3 mista, rolo kata.", None, "", odd_texts[3][1], "stn Kan"]
     found = importance.resample(odd_docs, spark.createDataFrame([(t,) for t in target], "text string"))
     assert found.columns == ["doc_id", "n_features", "weight", "score", "rank"]

@@ -23,7 +23,7 @@ def expected(model, rows):
 def test_counts_equal_whole_encodings(spark, odd_docs, odd_texts, model, monkeypatch, frequent):
     """Whether all, some or no pre-tokens are sent to the tasks."""
     monkeypatch.setattr(piece_counts, "FREQUENT", frequent)
-    monkeypatch.setattr(piece_counts, "HELD", 50)
+    monkeypatch.setattr(piece_counts, "SLICE_BYTES", 900)
     rows = [*odd_texts, *((1000 + i % 9, t) for i, t in enumerate(ODD))]
     docs = odd_docs.select("doc_id", "text", "size").union(spark.createDataFrame([(i, t, 1) for i, t in rows[len(odd_texts) :]], "doc_id long, text string, size int"))
     found = piece_counts.count_tokens(docs, model)
