@@ -15,6 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,11 @@ FREQUENT = 1 << 16
 #: Pairs of words that make up at least one in so many are known beforehand.
 PAIRED = 1 << 9
 #: Longer words (bytes) are never taken for frequent, and their pairs are hashed one by one.
-LONG = 62
+LONG = 63
+
+#: Text bytes whose words a task looks at together.
+SLICE_BYTES = 4 << 20
+SPACE_STATE = np.uint32(crc32(b" "))
 
 #: Lower-cases A to Z and turns every other ASCII character but digits into a space.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() and not chr(b).isupper() else b + 32 if chr(b).isupper() else 32 for b in range(256))
@@ -36,17 +41,17 @@ WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() and not chr(b).isupper() els
 
 @lru_cache(maxsize=1)
 def shifts() -> np.ndarray:
-    """What each byte of a CRC-32 becomes when up to ``LONG`` + 1 bytes follow: by their number, the byte's place and its value."""
+    """What each byte of a CRC-32 becomes when up to ``LONG`` bytes follow: by their number, the byte's place and its value."""
     step = np.arange(256, dtype=np.uint32)
     for _ in range(8):
         step = (step >> 1) ^ np.where(step & 1, np.uint32(0xEDB88320), np.uint32(0))
     state = [np.arange(256, dtype=np.uint32) << np.arange(0, 32, 8, dtype=np.uint32)[:, None]]
-    for _ in range(LONG + 1):
+    for _ in range(LONG):
         state.append((state[-1] >> 8) ^ step[state[-1] & 255])
     return np.stack(state)
 
 
-def pair_states(first: np.ndarray, second: np.ndarray, size: np.ndarray) -> np.ndarray:
+def pair_states(first: np.ndarray, second: np.ndarray | np.uint32, size: np.ndarray | int) -> np.ndarray:
     """CRC of two strings on end, from both CRCs and the size of the second."""
     table = shifts()
     return second ^ table[size, 0, first & 255] ^ table[size, 1, first >> 8 & 255] ^ table[size, 2, first >> 16 & 255] ^ table[size, 3, first >> 24]
@@ -67,41 +72,37 @@ class Features:
 
     def __init__(self, words: list[bytes], paired: int):
         self.words = pa.array(words, pa.binary())
-        self.states = self.states_of(words)
-        every = np.arange(paired)
-        first, second, size = self.states
-        self.pairs = pair_states(first[every][:, None], second[every], size[every]) % BUCKETS
-
-    @staticmethod
-    def states_of(words: list[bytes]) -> np.ndarray:
-        """Of each word its CRC, its CRC with a space before it, and its size with that space."""
-        return np.array([(crc32(w), crc32(b" " + w), len(w) + 1) for w in words], dtype=np.uint32).reshape(-1, 3).T
+        self.states = np.array([*map(crc32, words)], dtype=np.uint32)
+        state, size = self.states[:paired], np.array([*map(len, words[:paired])], dtype=np.int64)
+        self.pairs = np.full((paired + 1, paired + 1), -1, dtype=np.int16)  # the last place is that of all other words
+        self.pairs[:-1, :-1] = pair_states(pair_states(state, SPACE_STATE, 1)[:, None], state, size) % BUCKETS
 
     def buckets(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text and bucket of every feature, first of the words, then of the pairs; and the number of words of each text."""
         owner, number, distinct = words_of(texts)
-        place = places_in(distinct, self.words)
-        states = np.zeros((3, len(distinct)), dtype=np.uint32)
-        states[:, place >= 0] = self.states[:, place[place >= 0]]
-        states[:, place < 0] = self.states_of(distinct.filter(pa.array(place < 0)).to_pylist())
+        place, size = places_in(distinct, self.words), pa.compute.binary_length(distinct).to_numpy()
+        state = np.empty(len(distinct), dtype=np.uint32)
+        state[place >= 0] = self.states[place[place >= 0]]
+        state[place < 0] = [*map(crc32, distinct.filter(pa.array(place < 0)).to_pylist())]
+        spaced = pair_states(state, SPACE_STATE, 1)
 
         follows = owner[1:] == owner[:-1]
         a, b = number[:-1][follows], number[1:][follows]
-        pairs = np.zeros(len(a), dtype=np.uint32)
-        known = (np.maximum(place[a], place[b]) < len(self.pairs)) & (np.minimum(place[a], place[b]) >= 0)
-        pairs[known] = self.pairs[place[a[known]], place[b[known]]]
-        usual = ~known & (states[2][b] <= LONG + 1)
-        pairs[usual] = pair_states(states[0][a[usual]], states[1][b[usual]], states[2][b[usual]]) % BUCKETS
-        for i in np.flatnonzero(~known & ~usual):
-            pairs[i] = crc32(b" " + distinct[b[i]].as_py(), int(states[0][a[i]])) % BUCKETS
-        return np.concatenate((owner, owner[1:][follows])), np.concatenate((states[0][number] % BUCKETS, pairs)), np.bincount(owner, minlength=len(texts))
+        known = np.where((place >= 0) & (place < len(self.pairs)), place, len(self.pairs) - 1)
+        pairs = self.pairs[known[a], known[b]]
+        rest = np.flatnonzero(pairs < 0)
+        a, b = a[rest], b[rest]
+        pairs[rest] = pair_states(spaced[a], state[b], np.minimum(size[b], LONG)) % BUCKETS
+        for i in np.flatnonzero(size[b] > LONG):
+            pairs[rest[i]] = crc32(distinct[b[i]].as_py(), int(spaced[a[i]])) % BUCKETS
+        return np.concatenate((owner, owner[1:][follows])), np.concatenate(((state % BUCKETS).astype(np.int16)[number], pairs)), np.bincount(owner, minlength=len(texts))
 
 
 def frequent_words(docs: DataFrame, text: str = "text") -> Features:
     """The features of a corpus, with its frequent words known beforehand."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches, "text"):
+        for _, texts in text_slices(batches, "text", SLICE_BYTES):
             _, number, distinct = words_of(texts)
             yield pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(number, minlength=len(distinct)), pa.int64())], ["word", "times"])
 
@@ -117,7 +118,7 @@ def bucket_totals(docs: DataFrame, features: Features, text: str = "text") -> Da
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(BUCKETS, dtype=np.int64)
-        for _, texts in text_slices(batches, "text"):
+        for _, texts in text_slices(batches, "text", SLICE_BYTES):
             sums += np.bincount(features.buckets(texts)[1], minlength=BUCKETS)
         filled = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(sums[filled])], ["bucket", "total"])
@@ -146,7 +147,7 @@ def weigh_documents(docs: DataFrame, features: Features, gains: list[int], id: s
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gain = np.array(gains, dtype=np.int64)
-        for batch, texts in text_slices(batches, "text"):
+        for batch, texts in text_slices(batches, "text", SLICE_BYTES):
             owner, bucket, words = features.buckets(texts)
             count = np.bincount(owner, minlength=len(texts))
             weight = np.bincount(owner, gain[bucket], len(texts)).astype(np.int64) // np.maximum(count, 1)
