@@ -20,6 +20,7 @@ from flowsieve.llm.hashing import text_slices
 
 #: Text bytes whose hashes meet in one bucket, which a task holds in memory.
 BUCKET_BYTES = 16 << 20
+#: Fewer buckets would not tell the top six bits of a hash, which aren't sent.
 MIN_BUCKETS = 64
 
 #: Two bits of every hash are cleared: a bucket gives the top six, so seven bytes hold the rest.

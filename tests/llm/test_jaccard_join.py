@@ -54,8 +54,7 @@ def test_components_of_a_path_and_a_star(spark):
     assert found == {i: 10 for i in range(11, 31)} | {i: 40 for i in range(41, 60)}
 
 
-def test_copies_in_and_across_slices(odd_docs, odd_texts, monkeypatch):
+def test_copies_in_and_across_slices(odd_docs, odd_texts):
     """A shingle found both in its own slice of text and elsewhere counts once."""
-    monkeypatch.setattr("flowsieve.llm.shared_hashes.MIN_BUCKETS", 2)
     found = link_similar(odd_docs.repartition(7).union(odd_docs))
     assert sorted(map(tuple, found.collect()), key=repr) == brute_force(odd_texts * 2)
