@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.functions.cells import sql_is_missing
+from flowsieve.functions.cells import sql_is_missing, sql_value
 from flowsieve.operators.profile import profile_stats
 from flowsieve.schema import LABEL_COLUMN, quote
 
@@ -117,6 +117,45 @@ def fit_cleaning(
     return CleaningPlan(columns=list(names), dropped=dropped, report=report)
 
 
+def find_dropped(
+    df: DataFrame,
+    predominance_threshold: float = 0.95,
+    nan_threshold: float = 0.05,
+    keep: Iterable[str] = (LABEL_COLUMN,),
+) -> dict[str, str]:
+    """The columns that :func:`fit_cleaning` drops, each with its reason, without counting every value.
+
+    A value that fills most of a column comes out first in a sketch of a few
+    dozen frequent values, which never counts it too low. Only columns whose
+    first value may reach the threshold are then counted exactly. Needs a
+    threshold of at least 0.6, below which a sketch may miss the value.
+    """
+    if predominance_threshold < 0.6:
+        return fit_cleaning(df, predominance_threshold, nan_threshold, keep).dropped
+    keep = set(keep)
+    fields = [f for f in df.schema.fields if f.name not in keep]
+    if not fields:
+        return {}
+    value = {f.name: sql_value(f.name, f.dataType) for f in fields}
+    first = df.selectExpr(
+        "count(*) AS n",
+        *[f"get(approx_top_k({value[f.name]}, 1, 64), 0) AS top{i}" for i, f in enumerate(fields)],
+        *[f"count_if({sql_is_missing(f.name, f.dataType)}) AS missing{i}" for i, f in enumerate(fields)],
+    ).first()
+    if not first["n"]:
+        return {}
+    least = predominance_threshold * first["n"]
+    usual = {f.name: first[f"top{i}"]["item"] for i, f in enumerate(fields) if first[f"top{i}"] and first[f"top{i}"]["count"] >= least}
+    counts = df.select(*[F.count_if(F.expr(value[c]).eqNullSafe(F.lit(v))).alias(c) for c, v in usual.items()]).first() if usual else {}
+    dropped = {}
+    for i, f in enumerate(fields):
+        if f.name in usual and counts[f.name] / first["n"] >= predominance_threshold:
+            dropped[f.name] = "dominant"
+        elif first[f"missing{i}"] / first["n"] > nan_threshold:
+            dropped[f.name] = "sparse"
+    return dropped
+
+
 def drop_incomplete_rows(df: DataFrame, subset: Iterable[str] | None = None) -> DataFrame:
     """Rows with no missing cell (null; NaN or infinity in floating columns) in ``subset``.
 

@@ -3,8 +3,8 @@
 Each function takes the session and the folder holding the tables (stored as
 ``<name>.parquet``), reads what it needs, and returns the job's result as a
 DataFrame. Jobs that write tables (cleaning, conversion, streaming state) write
-under the cluster's shared folder (``spark.checkpoint.dir``), in a fresh folder
-per run.
+under the cluster's shared folder (``spark.checkpoint.dir``): cleaned tables and
+detectors where later jobs find them, everything else in a fresh folder per run.
 """
 
 from __future__ import annotations
@@ -21,16 +21,18 @@ from flowsieve.operators import profile as prof
 from flowsieve.operators import register as reg_ops
 from flowsieve.operators import runs as run_ops
 from flowsieve.operators import traffic as traffic_ops
-from flowsieve.operators.models import LINEAR_SVC, RANDOM_FOREST, fit, forest_importances, svc_weights
-from flowsieve.plans import modelling
+from flowsieve.operators.models import DEFAULT_SEED, LINEAR_SVC, RANDOM_FOREST, fit, forest_importances, svc_weights
+from flowsieve.plans import detectors, modelling
 from flowsieve.plans.preparation import prepare_captures as prepare_all
+from flowsieve.plans.study import study_capture
 from flowsieve.schema import FEATURE_COLUMNS
-from flowsieve.session import new_work_dir
+from flowsieve.session import new_work_dir, result_dir
 from flowsieve.sources import csv_lines
 from flowsieve.sources.convert import convert_capture_csv as convert_dataset
 from flowsieve.sources.convert import read_converted
 from flowsieve.sources.tables import read_table, table_path
 from flowsieve.streaming import reports as streams
+from flowsieve.streaming.scores import score_stream
 
 MAIN, SKEWED = "flow_records", "imbalanced_flows"
 DATASET_TABLES = {"main_capture": MAIN, "skewed_capture": SKEWED}
@@ -176,9 +178,11 @@ def drop_incomplete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_capture(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profile and clean the flow table, write it, and report each column's decision."""
-    out = new_work_dir(spark, "flow_records") + "_cleaned"
-    return clean_ops.clean_capture(spark, table_path(base_dir, MAIN), out)
+    """Profile and clean the flow table, write it, and report each column's decision.
+
+    The cleaned table replaces that of an earlier run, in the results folder of these tables.
+    """
+    return clean_ops.clean_capture(spark, table_path(base_dir, MAIN), f"{result_dir(spark, base_dir)}/{MAIN}_cleaned")
 
 
 def compare_capture_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -441,6 +445,19 @@ def cross_validate_leak_free(spark: SparkSession, base_dir: str) -> DataFrame:
     return modelling.cross_validate_leak_free(rows, names)
 
 
+def study_capture_files(
+    spark: SparkSession, base_dir: str, dataset: str = "main_capture", k: int = modelling.DEFAULT_K, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """From a capture's CSV lines to both classifiers' validation on its written cleaned table."""
+    return study_capture(spark, *_register(spark, base_dir), dataset, new_work_dir(spark, "study"), result_dir(spark, base_dir), k, seed)
+
+
+def score_second_capture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and save both classifiers' detectors on the main capture, and measure them on the second one."""
+    paths = detectors.save_detectors(_flows(spark, base_dir), f"{result_dir(spark, base_dir)}/detectors")
+    return detectors.measure_detectors(paths, read_table(spark, base_dir, SKEWED))
+
+
 # Streaming ----------------------------------------------------------------------
 
 
@@ -467,3 +484,15 @@ def stream_missing_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running distinct count and mode of every column of the streamed flow table."""
     return streams.column_profile(spark, table_path(base_dir, MAIN), new_work_dir(spark, "column_profile"))
+
+
+def stream_flow_scores(spark: SparkSession, base_dir: str, detector_path: str | None = None, work_dir: str | None = None) -> DataFrame:
+    """Classify the second capture's flows as they stream in, with a saved random forest.
+
+    ``detector_path`` names the saved detector; without it, one is trained on the
+    main capture and saved first. Name a ``work_dir`` to go on with a stream later.
+    """
+    work_dir = work_dir or new_work_dir(spark, "flow_scores")
+    if not detector_path:
+        detector_path = detectors.save_detectors(_flows(spark, base_dir), f"{work_dir}/detectors", [RANDOM_FOREST])[RANDOM_FOREST]
+    return score_stream(spark, table_path(base_dir, SKEWED), detector_path, work_dir)

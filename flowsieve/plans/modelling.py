@@ -1,7 +1,7 @@
 """Modelling jobs: feature preparation, k-fold validation and model comparison.
 
-The modelling table is built from a flow table in three scans: one profiling
-aggregate to decide the cleaning, one moments aggregate (per class: count, mean,
+The modelling table is built from a flow table in a few scans: light aggregates
+to decide which columns cleaning drops, one moments aggregate (per class: count, mean,
 variance, min, max of each feature) that yields both the min-max scaling and the
 ANOVA ranking, and the projection that applies them. Folds are a seeded hash of
 each row's label and unscaled features, so every job sees the same folds and a
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.operators import features as feat
 from flowsieve.functions.cells import binary_label
-from flowsieve.operators.clean import drop_incomplete_rows, fit_cleaning
+from flowsieve.operators.clean import drop_incomplete_rows, find_dropped
 from flowsieve.operators.folds import FOLD_COLUMN, fold_expr
 from flowsieve.operators.metrics import confusion_counts, metrics_long
 from flowsieve.operators.models import DEFAULT_SEED, MODEL_NAMES, fit, score
@@ -49,11 +49,12 @@ def _run_parallel(tasks: list[Callable[[], DataFrame]], parallelism: int) -> lis
 
 @dataclass
 class PreparedFeatures:
-    """Modelling rows ``(label, fold, features)`` and the names of the selected features."""
+    """Modelling rows ``(label, fold, features)``, the names of the selected features, and the range of every feature."""
 
     rows: DataFrame
     names: list[str]
     scores: DataFrame
+    ranges: dict[str, tuple[float, float]]
 
 
 def flow_fold(k: int = DEFAULT_K, seed: int = DEFAULT_SEED):
@@ -65,25 +66,30 @@ def flow_fold(k: int = DEFAULT_K, seed: int = DEFAULT_SEED):
     return fold_expr([LABEL_COLUMN, *FEATURE_COLUMNS], k, seed)
 
 
+def cleaned_columns(flows: DataFrame, predominance_threshold: float = 0.95, nan_threshold: float = 0.05) -> list[str]:
+    """Columns that cleaning keeps of a flow table, the label always among them."""
+    dropped = find_dropped(flows, predominance_threshold, nan_threshold)
+    return [c for c in flows.columns if c not in dropped]
+
+
 def modelling_rows(
-    flows: DataFrame,
-    predominance_threshold: float = 0.95,
-    nan_threshold: float = 0.05,
-    k: int = DEFAULT_K,
-    seed: int = DEFAULT_SEED,
+    flows: DataFrame, k: int = DEFAULT_K, seed: int = DEFAULT_SEED, kept: Sequence[str] | None = None
 ) -> tuple[DataFrame, list[str]]:
     """Cleaned flows as ``label``, ``fold`` and the surviving feature columns, unscaled.
 
-    Cleaning is fitted on ``flows`` (thresholds as in the cleaning job, label kept);
-    the features are the 63 feature columns that survived, in order.
+    ``kept`` names the columns that cleaning keeps (by default worked out from
+    ``flows``); the features are those of the 63 among them, in order.
     """
-    plan = fit_cleaning(flows, predominance_threshold, nan_threshold)
-    kept = plan.kept
+    kept = list(kept if kept is not None else cleaned_columns(flows))
     folded = flows.select(*[quote(c) for c in kept], flow_fold(k, seed).alias(FOLD_COLUMN))
-    cleaned = drop_incomplete_rows(folded, kept)
-    names = [c for c in FEATURE_COLUMNS if c in set(kept)]
-    rows = cleaned.select(binary_label(F.col(quote(LABEL_COLUMN))).alias("label"), FOLD_COLUMN, *[quote(c) for c in names])
-    return rows, names
+    return labelled_rows(drop_incomplete_rows(folded, kept))
+
+
+def labelled_rows(cleaned: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A cleaned table as ``label``, ``fold`` (if it has one) and its feature columns, and their names."""
+    names = [c for c in FEATURE_COLUMNS if c in set(cleaned.columns)]
+    fold = [c for c in (FOLD_COLUMN,) if c in cleaned.columns]
+    return cleaned.select(binary_label(F.col(quote(LABEL_COLUMN))).alias("label"), *fold, *[quote(c) for c in names]), names
 
 
 def complete_modelling_rows(
@@ -129,10 +135,10 @@ def prepare_features(
     moments = _local_moments(spark, feat.class_moments(rows, names))
     scores = feat.anova_scores(moments, grid=feat.feature_grid(spark, names))
     chosen = feat.top_features(scores, top)
+    ranges = {r["feature"]: (r["lo"], r["hi"]) for r in moments.groupBy("feature").agg(
+        F.min("vmin").alias("lo"), F.max("vmax").alias("hi")).collect()}
     if scaling == "minmax":
-        stats = {r["feature"]: (r["lo"], r["hi"]) for r in moments.groupBy("feature").agg(
-            F.min("vmin").alias("lo"), F.max("vmax").alias("hi")).collect()}
-        exprs = [feat.minmax_expr(c, *stats.get(c, (None, None))) for c in chosen]
+        exprs = [feat.minmax_expr(c, *ranges.get(c, (None, None))) for c in chosen]
     elif scaling == "standard":
         std = feat.fit_stddev(rows, chosen)
         exprs = [feat.stddev_expr(c, std[c]) for c in chosen]
@@ -143,7 +149,7 @@ def prepare_features(
     if FOLD_COLUMN not in rows.columns:
         rows = rows.withColumn(FOLD_COLUMN, fold_expr(["label", *names], k, seed))
     out = rows.select("label", FOLD_COLUMN, F.array(*exprs).alias("features", metadata={"features": chosen}))
-    return PreparedFeatures(rows=out, names=chosen, scores=scores)
+    return PreparedFeatures(rows=out, names=chosen, scores=scores, ranges=ranges)
 
 
 def _fold_task(model_name: str, data: DataFrame, i: int, seed: int, max_iter: int) -> Callable[[], DataFrame]:

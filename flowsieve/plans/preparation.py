@@ -29,6 +29,10 @@ def converted_path(out_dir: str, dataset: str) -> str:
     return f"{out_dir.rstrip('/')}/{dataset}_parquet"
 
 
+def cleaned_path(out_dir: str, dataset: str) -> str:
+    return f"{converted_path(out_dir, dataset)}_cleaned"
+
+
 def prepare_captures(
     spark: SparkSession,
     capture_files: DataFrame,
@@ -37,9 +41,11 @@ def prepare_captures(
     datasets: Sequence[str] = DATASETS,
     predominance_threshold: float = 0.95,
     nan_threshold: float = 0.05,
+    cleaned_dir: str | None = None,
 ) -> DataFrame:
     """Convert, then clean, every dataset; one report row per dataset.
 
+    Cleaned tables go to ``cleaned_dir``, by default ``out_dir`` too.
     Columns: dataset, rows_in, columns_in, columns_kept, rows_kept.
     """
     def convert(ds: str) -> None:
@@ -50,9 +56,9 @@ def prepare_captures(
         table = read_converted(spark, path)
         rows_in = table.count()
         cleaned, plan = clean_table(table, predominance_threshold, nan_threshold, keep=(LABEL_COLUMN,))
-        cleaned_path = f"{path}_cleaned"
-        cleaned.write.mode("overwrite").parquet(cleaned_path)
-        rows_kept = spark.read.parquet(cleaned_path).count()
+        written = cleaned_path(cleaned_dir or out_dir, ds)
+        cleaned.write.mode("overwrite").parquet(written)
+        rows_kept = spark.read.parquet(written).count()
         return (ds, rows_in, len(converted_columns()), len(plan.kept), rows_kept)
 
     datasets = list(datasets)

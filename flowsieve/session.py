@@ -8,6 +8,7 @@ of any single machine.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/flowsieve/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def result_dir(spark: SparkSession, base_dir: str) -> str:
+    """The folder under the shared one for tables made from those in ``base_dir``, the same in every run."""
+    return f"{shared_dir(spark)}/flowsieve/results-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep its rows in the shared folder, so no later step or lost executor computes them again."""
     shared_dir(df.sparkSession)
