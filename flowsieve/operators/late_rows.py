@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsieve.functions.times import parse_capture_time, wall_micros
-from flowsieve.sources.csv_lines import classified_lines
+from flowsieve.sources.csv_lines import data_lines
 
 # 0-based field holding the capture timestamp on a data line.
 TIMESTAMP_FIELD = 7
@@ -29,8 +29,7 @@ def late_rows(
     be read are skipped and do not raise the running maximum.
     """
     rows = (
-        classified_lines(capture_files, lines)
-        .where(F.col("reason").isNull())
+        data_lines(capture_files, lines)
         .select("file_id", "line_no", parse_capture_time(F.get(F.col("fields"), TIMESTAMP_FIELD)).alias("ts"))
         .where(F.col("ts").isNotNull())
         .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))

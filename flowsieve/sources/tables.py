@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Partition column under which a converted capture keeps each source file's rows.
+# Columns of a converted capture that tell each row's source file, and the run that wrote it.
 SOURCE_FILE_COLUMN = "source_file_id"
+BATCH_COLUMN = "batch"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -21,9 +22,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_flow_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a flow table from Parquet.
 
-    A capture converted by :func:`flowsieve.sources.csv_lines.convert_capture_csv`
-    is partitioned by source file; that provenance column is not part of the
-    flow columns and is left out.
+    A capture converted by :func:`flowsieve.sources.convert.convert_capture_csv`
+    also tells each row's source file and batch; those are no flow columns and
+    are left out.
     """
-    df = spark.read.parquet(path)
-    return df.drop(SOURCE_FILE_COLUMN) if SOURCE_FILE_COLUMN in df.columns else df
+    return spark.read.parquet(path).drop(SOURCE_FILE_COLUMN, BATCH_COLUMN)

@@ -76,25 +76,35 @@ def test_schema_inference_and_infinity_spellings(spark):
     assert sorted(r["flow_byts_s"] for r in rows) == [2.5, 2.5, float("inf"), float("inf")]
 
 
-def test_resumed_conversion_equals_one_run(spark, tmp_path):
+@pytest.mark.parametrize("stopped", ["before", "during", "after"])
+def test_resumed_conversion_equals_one_run(spark, tmp_path, stopped):
+    """A run that stops before, during or after writing the rows of files 4 and 5; file 3 was done earlier."""
     files = [(f, "main_capture", [HEADER] + [_line(i) for i in range(f)]) for f in (3, 4, 5)]
-    files.append((7, "skewed_capture", [HEADER, _line(0)]))
+    files += [(7, "skewed_capture", [HEADER, _line(0)]), (8, "main_capture", [HEADER])]
     cf, ln = _tables(spark, files)
-    once = str(tmp_path / "once")
+    once, resumed = str(tmp_path / "once"), str(tmp_path / "resumed")
     report = {r["file_id"]: r for r in convert_capture_csv(spark, cf, ln, "main_capture", once).collect()}
-    assert {f: r["valid_rows"] for f, r in report.items()} == {3: 3, 4: 4, 5: 5}
-    # an interrupted run: file 3 committed, file 4 half written and never committed
-    resumed = str(tmp_path / "resumed")
+    assert {f: r["valid_rows"] for f, r in report.items()} == {3: 3, 4: 4, 5: 5, 8: 0}
     convert_capture_csv(spark, cf.where("file_id = 3"), ln, "main_capture", resumed)
-    partial = csv_lines.parse_data_rows(cf, ln, "main_capture").where("source_file_id = 4 AND row_index < 2")
-    partial.write.mode("append").partitionBy("source_file_id").parquet(resumed)
+    if stopped != "before":
+        rows = csv_lines.parse_data_rows(cf, ln, "main_capture").where("source_file_id in (4, 5)")
+        (rows.where("row_index < 2") if stopped == "during" else rows).write.parquet(f"{resumed}/batch=1")
+    if stopped == "after":
+        spark.createDataFrame([(4, 4)], "file_id long, valid_rows long").write.parquet(f"{resumed}/_files/batch=1")
+    assert read_converted(spark, resumed).count() == 3
     report = {r["file_id"]: (r["valid_rows"], r["resumed"]) for r in convert_capture_csv(spark, cf, ln, "main_capture", resumed).collect()}
-    assert report == {3: (3, False), 4: (4, True), 5: (5, True)}
+    assert report == {3: (3, False), 4: (4, True), 5: (5, True), 8: (0, True)}
     a = read_converted(spark, once).orderBy("flow_id", "row_index").collect()
     b = read_converted(spark, resumed).orderBy("flow_id", "row_index").collect()
     assert a == b
     again = convert_capture_csv(spark, cf, ln, "main_capture", resumed).collect()
-    assert not any(r["resumed"] for r in again)
+    assert len(again) == 4 and not any(r["resumed"] for r in again)
+
+
+def test_conversion_without_files(spark, tmp_path):
+    cf, ln = _tables(spark, [(7, "skewed_capture", [HEADER, _line(0)])])
+    assert convert_capture_csv(spark, cf, ln, "main_capture", str(tmp_path / "none")).collect() == []
+    assert read_converted(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_late_rows_match_a_running_maximum(spark):
