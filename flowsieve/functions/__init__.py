@@ -5,8 +5,6 @@ from flowsieve.functions.cells import (
     is_missing,
     is_non_finite_type,
     normalized_double,
-    value_key,
-    value_text,
 )
 from flowsieve.functions.times import event_time_to_wall, parse_capture_time, wall_to_event_time
 
@@ -18,6 +16,4 @@ __all__ = [
     "event_time_to_wall",
     "parse_capture_time",
     "wall_to_event_time",
-    "value_key",
-    "value_text",
 ]

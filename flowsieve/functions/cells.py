@@ -35,35 +35,6 @@ def normalized_double(col: Column, dtype: T.DataType) -> Column:
     return F.when(is_missing(col, dtype), F.lit(None).cast("double")).when(d == 0.0, F.lit(0.0)).otherwise(d)
 
 
-def value_key(col: Column, dtype: T.DataType) -> Column:
-    """Compact grouping key of a cell: struct(i bigint, d double, s string).
-
-    Exactly one field is set for a present value and none for a missing one, so
-    grouping on the key puts all missing cells in one group. Numbers travel
-    through shuffles as 8-byte values; text is produced only after aggregation
-    (see :func:`value_text`).
-    """
-    null_i = F.lit(None).cast("bigint")
-    null_d = F.lit(None).cast("double")
-    null_s = F.lit(None).cast("string")
-    if isinstance(dtype, _INTEGRAL):
-        return F.struct(col.cast("bigint").alias("i"), null_d.alias("d"), null_s.alias("s"))
-    if is_non_finite_type(dtype):
-        return F.struct(null_i.alias("i"), normalized_double(col, dtype).alias("d"), null_s.alias("s"))
-    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
-        text = F.to_json(col)
-    elif isinstance(dtype, T.BinaryType):
-        text = F.hex(col)
-    else:
-        text = col.cast("string")
-    return F.struct(null_i.alias("i"), null_d.alias("d"), text.alias("s"))
-
-
-def value_text(key: Column) -> Column:
-    """Text of a value key built by :func:`value_key`; null for the missing group."""
-    return F.coalesce(key["i"].cast("string"), key["d"].cast("string"), key["s"])
-
-
 def binary_label(col: Column, positive: str = POSITIVE_CLASS) -> Column:
     """1 when the class text equals ``positive`` exactly (case and spaces count), else 0.
 
@@ -91,7 +62,7 @@ def sql_is_missing(name: str, dtype: T.DataType) -> str:
 
 
 def sql_value(name: str, dtype: T.DataType) -> str:
-    """SQL text of the single typed value field of :func:`value_key` for this column."""
+    """SQL text of a cell as bigint, double or string: null if missing, and -0.0 as 0.0."""
     c = sql_name(name)
     if isinstance(dtype, _INTEGRAL):
         return f"CAST({c} AS BIGINT)"

@@ -55,7 +55,7 @@ def dominant_flags(df: DataFrame, threshold: float = 0.95, keep: Iterable[str] =
     return stats.select(
         name.alias("column_name"),
         share.alias("mode_share"),
-        ((share >= F.lit(threshold)) & ~name.isin(*keep) if keep else share >= F.lit(threshold)).alias("dropped"),
+        F.coalesce((share >= F.lit(threshold)) & ~name.isin(*keep) if keep else share >= F.lit(threshold), F.lit(False)).alias("dropped"),
     )
 
 
@@ -99,8 +99,8 @@ def fit_cleaning(
     dropped: dict[str, str] = {}
     report = []
     for pos, name in enumerate(names, 1):
-        r = stats.get(pos)
-        if r is None:
+        r = stats[pos]
+        if not r["rows"]:
             report.append((pos, name, 0, None, None, None, None))
             continue
         mode_share = r["mode_count"] / r["rows"]

@@ -40,9 +40,9 @@ def with_vector(df: DataFrame, column: str = "features") -> DataFrame:
     return df.withColumn("vector", array_to_vector(F.col(column)))
 
 
-def fit(model_name: str, train: DataFrame, seed: int = DEFAULT_SEED, max_iter: int = 100):
-    """Fit a classifier on rows with ``label`` and a ``features`` double array."""
-    return make_estimator(model_name, seed, max_iter).fit(with_vector(train))
+def fit(model_name: str, train: DataFrame, seed: int = DEFAULT_SEED, max_iter: int = 100, **settings):
+    """Fit a classifier on rows with ``label`` and a ``features`` double array; ``settings`` are MLlib parameters that differ from the usual ones."""
+    return make_estimator(model_name, seed, max_iter).setParams(**settings).fit(with_vector(train))
 
 
 def score(model, rows: DataFrame) -> DataFrame:

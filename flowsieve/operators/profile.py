@@ -149,7 +149,7 @@ def profile_stats(df: DataFrame) -> DataFrame:
     """Per-column statistics from one frequency aggregate.
 
     Returns ``(position, rows, distinct_count, missing, has_missing, mode, mode_count)``
-    with one row per column; an empty table gives no rows.
+    with one row per column; those of an empty table have no ``rows`` and no mode.
     """
     freq = value_frequencies(df)
     absent = F.col("i").isNull() & F.col("d").isNull() & F.col("s").isNull()
@@ -160,12 +160,14 @@ def profile_stats(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(absent, F.col("count"))), F.lit(0)).cast("bigint").alias("missing"),
         best,
     )
-    return agg.select(
+    every = df.sparkSession.range(1, len(df.columns) + 1).select(F.col("id").cast("int").alias("position"))
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return every.join(agg, "position", "left").select(
         "position",
         "rows",
-        "distinct_count",
-        "missing",
-        (F.col("missing") > 0).alias("has_missing"),
+        count("distinct_count"),
+        count("missing"),
+        (F.coalesce("missing", F.lit(0)) > 0).alias("has_missing"),
         F.col("best.text").alias("mode"),
         F.col("best.count").alias("mode_count"),
     )
@@ -175,9 +177,10 @@ def column_profile(df: DataFrame) -> DataFrame:
     """Distinct count, mode and mode share of every column, in one pass.
 
     Columns: position, column_name, distinct_count, mode, mode_count, mode_share.
+    An empty table gives no rows, as its columns have no mode.
     """
     names = df.columns
-    stats = profile_stats(df)
+    stats = profile_stats(df).where("rows is not null")
     return stats.select(
         F.col("position").cast("int").alias("position"),
         _name_of(F.col("position"), names).alias("column_name"),
@@ -208,16 +211,6 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def _wide_to_long(wide: DataFrame, names: list[str], fields: dict[str, list[Column]]) -> DataFrame:
-    """Turn a one-row (or grouped) aggregate with one value per column into rows per column."""
-    structs = [
-        F.struct(F.lit(i).alias("position"), F.lit(n).alias("column_name"),
-                 *[exprs[i - 1].alias(k) for k, exprs in fields.items()])
-        for i, n in enumerate(names, 1)
-    ]
-    return wide.select(*[c for c in wide.columns if c.startswith("_g_")], F.inline(F.array(*structs)))
-
-
 def _sql_wide_to_long(wide: DataFrame, names: list[str], fields: dict[str, list[str]]) -> DataFrame:
     """One row per column from a one-row aggregate whose columns are named in ``fields``."""
     structs = []
@@ -315,8 +308,9 @@ def approx_quantiles_by_label(
 
     ``df`` holds the binary ``label`` and the features. Missing values (null, NaN,
     infinity) are ignored; the rank error is at most n / ``accuracy``. The
-    quantile sketches merge map-side per class. Columns: column_name, label, n,
-    q01, q25, q50, q75, q99 (null for a class without values).
+    quantile sketches merge map-side per class. One row for each feature and label
+    0 and 1, with columns column_name, label, n, q01, q25, q50, q75, q99 (null for
+    a class without values).
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = []
@@ -332,8 +326,10 @@ def approx_quantiles_by_label(
         )
         for i, c in enumerate(features)
     ]
-    return wide.select(F.col("_g_label").alias("label"), F.inline(F.array(*cells))).select(
-        "column_name", "label", "n", "q01", "q25", "q50", "q75", "q99"
+    found = wide.select(F.col("_g_label").alias("label"), F.inline(F.array(*cells)))
+    every = df.sparkSession.createDataFrame([(c, label) for c in features for label in (0, 1)], "column_name string, label int")
+    return every.join(found, ["column_name", "label"], "left").select(
+        "column_name", "label", F.coalesce("n", F.lit(0)).alias("n"), "q01", "q25", "q50", "q75", "q99"
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.operators import clean as clean_ops
+from flowsieve.operators import drift
 from flowsieve.operators import features as feat
 from flowsieve.operators import folds as fold_ops
 from flowsieve.operators import late_rows as late_ops
@@ -24,7 +25,9 @@ from flowsieve.operators import traffic as traffic_ops
 from flowsieve.operators.models import DEFAULT_SEED, LINEAR_SVC, RANDOM_FOREST, fit, forest_importances, svc_weights
 from flowsieve.plans import detectors, modelling
 from flowsieve.plans.preparation import prepare_captures as prepare_all
+from flowsieve.plans.rules import compare_rules
 from flowsieve.plans.study import study_capture
+from flowsieve.plans.tuning import tune_classifiers as tune_on
 from flowsieve.schema import FEATURE_COLUMNS
 from flowsieve.session import new_work_dir, result_dir
 from flowsieve.sources import csv_lines
@@ -394,6 +397,11 @@ def attack_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return traffic_ops.attack_episodes(_flows(spark, base_dir))
 
 
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance between both captures' distributions of every feature, within each class."""
+    return drift.feature_drift(_flows(spark, base_dir), read_table(spark, base_dir, SKEWED))
+
+
 # Models and validation ----------------------------------------------------------
 
 
@@ -458,6 +466,16 @@ def score_second_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     return detectors.measure_detectors(paths, read_table(spark, base_dir, SKEWED))
 
 
+def tune_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank seven settings of both classifiers by five-fold validation, and save the best one's detector."""
+    return tune_on(_flows(spark, base_dir), f"{result_dir(spark, base_dir)}/tuned_detector")
+
+
+def reproduce_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both classifiers' results by the rules of earlier studies beside the intended ones."""
+    return compare_rules(_flows(spark, base_dir))
+
+
 # Streaming ----------------------------------------------------------------------
 
 

@@ -40,7 +40,8 @@ DEFAULT_TOP = 30
 DEFAULT_PARALLELISM = 10
 
 
-def _run_parallel(tasks: list[Callable[[], DataFrame]], parallelism: int) -> list[DataFrame]:
+def run_parallel(tasks: list[Callable[[], DataFrame]], parallelism: int) -> list[DataFrame]:
+    """Results of the tasks in order, up to ``parallelism`` of them worked on at a time."""
     if parallelism <= 1 or len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
@@ -164,7 +165,8 @@ def _fold_task(model_name: str, data: DataFrame, i: int, seed: int, max_iter: in
     return task
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """The rows of all parts."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -176,7 +178,7 @@ def _fold_predictions(
 ) -> DataFrame:
     """Union of every model's and fold's held-out predictions ``(model, fold, label, prediction)``."""
     tasks = [_fold_task(m, data, i, seed, max_iter) for m in models for i in range(k)]
-    return _union(_run_parallel(tasks, parallelism))
+    return union_all(run_parallel(tasks, parallelism))
 
 
 def _metrics_with_size(predictions: DataFrame) -> DataFrame:
@@ -304,7 +306,7 @@ def cross_validate_leak_free(
                 "label", FOLD_COLUMN, F.array(*[feat.minmax_expr(c, *bounds[(i, c)]) for c in cols]).alias("features")
             )
             tasks += [_fold_task(m, scaled, i, seed, max_iter) for m in models]
-        allp = _union(_run_parallel(tasks, parallelism))
+        allp = union_all(run_parallel(tasks, parallelism))
         long = metrics_long(confusion_counts(allp, ["model", FOLD_COLUMN]), ["model", FOLD_COLUMN])
         result = long.select("model", F.col(FOLD_COLUMN).cast("int").alias(FOLD_COLUMN), "metric", "value")
         return spark.createDataFrame(result.collect(), result.schema)
