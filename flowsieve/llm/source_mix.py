@@ -13,6 +13,8 @@ from flowsieve.session import checkpoint
 
 #: Parts of a document that its share in a mix is counted in, so that sums are exact.
 UNIT = 1 << 20
+#: Blocks that a shard holds on average at least, so that rounding to whole blocks matters little.
+SHARD_BLOCKS = 64
 #: Documents of similar size are counted in so many parts, so none of them has to meet in one task.
 PARTS = 256
 
@@ -79,9 +81,10 @@ def mix_sources(
     Blocks of ``block`` words are shared out to the sources, then to each
     source's shards, by the Sainte-Lague method. A shard lays its documents end
     to end in an order drawn from ``seed`` and gives its first blocks, starting
-    over at its end, so a document repeats at most ``most`` times. Sources split
-    into as many shards as the square root of the row count: neither a shard nor
-    the list of shards gets large, even if one source holds most rows.
+    over at its end, so a document repeats at most ``most`` times. A source splits
+    into as many shards as the square root of its row count, so neither a shard
+    nor the list of shards gets large, but into fewer if they would hold less than
+    ``SHARD_BLOCKS`` blocks: a small source reaches its target too.
 
     Returns one row per row of ``docs``: the id, source, ``size`` (words; 0 for
     null texts), ``source_size``, ``target`` (its source's) and ``taken`` (words,
@@ -89,8 +92,9 @@ def mix_sources(
     the same mix.
     """
     sized = checkpoint(docs.select(F.col(id).alias("id"), F.col(source).alias("source"), word_count(text).alias("size"), *carry))
-    shards = max(1, math.ceil(math.sqrt(sized.count())))
-    sized = sized.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(shards)))
+    shards = F.greatest(F.lit(1), F.least(F.ceil(F.sqrt(F.count("*"))), F.floor(F.sum("size") / (SHARD_BLOCKS * block)))).cast("long")
+    shards = checkpoint(sized.groupBy(F.col("source").alias("split_source")).agg(shards.alias("shards")))
+    sized = sized.join(shards, F.col("source").eqNullSafe(F.col("split_source"))).withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "id"), "shards")).drop("split_source", "shards")
 
     by_shard = sized.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
     known = weights.select(F.col("source").alias("named"), "weight")

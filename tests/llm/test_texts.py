@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from flowsieve.llm import byte_bpe, exact_dedup, quality_rules, queries, source_mix, url_rules
 from flowsieve.llm.queries import URL_RULES, vocabulary_path
@@ -104,3 +105,13 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string, url string, page_id long")
     assert quality_rules.judge_quality(empty).collect() == exact_dedup.group_copies(empty).collect() == []
     assert source_mix.mix_sources(empty, source_mix.cyclic_weights(empty, (1,))).collect() == url_rules.judge_urls(empty, URL_RULES).collect() == []
+
+
+def test_small_source_reaches_its_target(spark):
+    """A hundred five-word documents beside a large source: every source takes its target, give or take a block."""
+    rows = [(i, "word " * 5, "few") for i in range(100)] + [(1000 + i, "word " * 300, "many") for i in range(1500)] + [(9000, "word " * 40, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("few", 5.0), ("many", 2.0), (None, 1.0)], "source string, weight double")
+    mixed = source_mix.mix_sources(docs, weights)
+    for r in mixed.groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken"), F.max(F.expr("taken / size")).alias("most")).collect():
+        assert abs(r["taken"] - r["target"]) <= 64 and r["most"] <= 3
