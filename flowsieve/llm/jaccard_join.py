@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm.components import connected_components
 from flowsieve.llm.hashing import LOWER, distinct_by_text, mix, shingle_hashes, text_slices
-from flowsieve.llm.shared_hashes import shared_hashes
+from flowsieve.llm.shared_hashes import Hasher, is_drawn, shared_hashes
 from flowsieve.session import checkpoint
 
 #: Tokens that up to so many documents hold are indexed in combinations of so many.
@@ -31,8 +31,10 @@ CLASSES = ((64, 1), (4096, 2), (math.inf, 3))
 SMALL_SET = 20
 #: All remaining pairs are compared once there are at most so many for each row of the index.
 PAIRS_PER_ENTRY = 16
-#: Documents of an index entry that all its others are compared with in one turn.
-LEADERS = 4
+#: One in so many shingles tells which documents can have a similar one at all.
+DRAWN = 4
+#: Tables of up to so many rows of two numbers are sent to all tasks.
+BROADCAST_ROWS = 250_000
 
 
 def set_keys(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -73,48 +75,87 @@ def list_combinations(size: int, tokens: list[tuple[int, int]], percent: int) ->
     return entries
 
 
+def _frequent(tokens: DataFrame) -> DataFrame:
+    """Tokens (node, token) held by more documents than the first class allows, as ``frequent`` (count, token) of each node."""
+    counts = checkpoint(tokens.groupBy("token").agg(F.count("*").alias("count")).where(F.col("count") > CLASSES[0][0]))
+    small = counts.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return tokens.join(F.broadcast(counts) if small else counts, "token").groupBy("node").agg(F.collect_list(F.struct("count", "token")).alias("frequent"))
+
+
 def _index(sets: DataFrame, percent: int) -> DataFrame:
-    """Index entries (entry, node) that several sets share."""
-    tokens = sets.select("node", F.explode("tokens").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("count"))
-    ranked = tokens.join(counts, "token").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("ranked"))
+    """Index entries (entry, node, weight) that several sets share; a node weighs more the more documents hold its tokens.
+
+    Of entries that the same sets share, one stays.
+    """
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("ranked")
-            pairs = lists.flatten()
-            count, token = (pairs.field(i).to_pylist() for i in (0, 1))
-            edge = np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
-            entries = [list_combinations(n, list(zip(count[a:b], token[a:b])), percent) for n, a, b in zip(batch.column("size").to_pylist(), edge, edge[1:])]
-            nodes = np.repeat(batch.column("node").to_numpy(), [len(e) for e in entries])
-            yield pa.RecordBatch.from_arrays([pa.array([x for e in entries for x in e], pa.int64()), pa.array(nodes, pa.int64())], ["entry", "node"])
-
-    index = checkpoint(ranked.join(sets.select("node", "size"), "node").select("node", "size", "ranked").mapInArrow(combine, "entry long, node long"))
-    return index.join(index.groupBy("entry").count().where("count > 1").select("entry"), "entry", "left_semi")
+            nodes, weights, found = [], [], []
+            for node, size, tokens, frequent in zip(*(batch.column(c).to_pylist() for c in ("node", "size", "tokens", "frequent")), strict=True):
+                counts = {f["token"]: f["count"] for f in frequent or ()}
+                entries = list_combinations(size, sorted((counts.get(t, 0), t) for t in tokens), percent)
+                found += entries
+                nodes += [node] * len(entries)
+                weights += [sum(counts.values()) // size] * len(entries)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (found, nodes, weights)], ["entry", "node", "weight"])
+
+    frequent = _frequent(sets.select("node", F.explode("tokens").alias("token")))
+    index = checkpoint(sets.join(frequent, "node", "left").select("node", "size", "tokens", "frequent").mapInArrow(combine, "entry long, node long, weight long"))
+    members = index.groupBy("entry").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("members")).where("count > 1")
+    return index.join(members.groupBy("count", "members").agg(F.min("entry").alias("entry")).select("entry"), "entry", "left_semi")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the size and tokens of both."""
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("tokens").alias(f"{name}_tokens"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) that are similar."""
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("tokens").alias(f"{name}_tokens"))
     common = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", common.alias("common"), (F.col("a_size") + F.col("b_size")).alias("sizes"))
+    both = _with_sets(pairs, sets).select("a", "b", common.alias("common"), (F.col("a_size") + F.col("b_size")).alias("sizes"))
     return both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare sets b with the leader a of their index entry.
+
+    Returns the pairs that are at least loosely similar: ``linked``, ``near`` (so
+    similar that whatever links with b is in this table too), and ``listed``, the
+    first tokens in which b differs from a, of which ``short`` count for all.
+
+    Let b and another set c link, but b not with a. By the sizes of the differences
+    from a, those of b and c then share more than about half of c's. So the two
+    lists below share a token: the short one of c, and the long one of b. Random
+    changes to copies of one text hardly ever agree so far, and give no pair.
+    """
+    tokens = lambda x, y: F.array_sort(F.array_except(f"{x}_tokens", f"{y}_tokens"))
+    alone = (F.col("a_size") - F.size("a_tokens")).cast("long")  # tokens that only the leader has, so all others lack them
+    lacked = F.when(alone > 0, F.sequence(F.lit(1).cast("long"), alone)).otherwise(F.array().cast("array<long>"))
+    both = _with_sets(pairs, sets).select("a", "b", "a_size", "b_size", tokens("b", "a").alias("added"), tokens("a", "b").alias("missing"), (F.size("b_tokens") - F.size(F.array_except("b_tokens", "a_tokens"))).alias("common"), lacked.alias("lacked"))
+    both = both.withColumns({"union": F.expr("a_size + b_size - common"), "apart": F.expr("a_size + b_size - 2 * common"), "differing": F.concat("added", "missing", "lacked")})
+    both = both.where(F.expr(f"100 * common >= {3 * percent - 200} * union"))
+    short = F.size("differing") - F.floor(F.expr(f"({100 + percent} * apart - {100 - percent} * (b_size - a_size)) / {2 * (100 + percent)}"))
+    long = F.size("differing") + 1 - F.greatest(F.lit(1), F.ceil(F.expr(f"apart - {100 - percent} * b_size / {percent}")))
+    linked = F.expr(f"100 * common >= {percent} * union")
+    listed = F.greatest(F.lit(0), short, F.when(~linked, long)).cast("int")
+    return both.select("a", "b", linked.alias("linked"), F.expr(f"100 * common >= {2 * percent - 100} * union").alias("near"), short.alias("short"), F.slice("differing", F.lit(1), listed).alias("listed"))
+
+
 def _link_groups(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of the similar sets among those that share an index entry.
 
     A group of thousands of near copies would give millions of pairs, though a
-    few links join it. So each entry's documents are compared with a few leaders,
-    which then leave the entry, and entries whose documents are all joined are
-    done. Once few pairs remain, those outside an entry's largest component are
-    compared with all its documents.
+    few links join it. So each entry's sets are compared with a leader, the one
+    whose tokens are the most common. Sets near it leave the entry: what else
+    they link with shows in how both differ from the leader. Once few pairs
+    remain, those outside an entry's largest component are compared with all its sets.
     """
-    spark = index.sparkSession
-    joined = spark.createDataFrame([], "node long, component long")
-    turn, before = 0, math.inf
+    joined = index.sparkSession.createDataFrame([], "node long, component long")
+    before = math.inf
     while True:
-        known = checkpoint(index.join(joined, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("component")))
+        known = checkpoint(index.join(joined, "node", "left").select("entry", "node", "weight", F.coalesce("component", "node").alias("component")))
         parts = known.groupBy("entry", "component").agg(F.count("*").alias("part"))
         groups = parts.groupBy("entry").agg(F.sum("part").alias("size"), F.max("part").alias("largest"), F.max_by("component", "part").alias("main")).where("size > largest")
         groups = checkpoint(groups)
@@ -126,18 +167,40 @@ def _link_groups(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if last:
             outside = known.join(groups.select("entry", "main"), "entry").where("component <> main").select("entry", F.col("node").alias("other"), F.col("component").alias("apart"))
             candidates = outside.join(known, "entry").where("component <> apart").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+            links = _verified(candidates.distinct(), sets, percent)
         else:
-            orders = [F.xxhash64(F.lit(turn), F.lit(i)) for i in range(LEADERS)]  # the first node in each order leads
             known = known.join(groups.select("entry"), "entry")
-            leaders = known.groupBy("entry").agg(*(F.min(F.col("node").bitwiseXOR(o)).bitwiseXOR(o).alias(f"l{i}") for i, o in enumerate(orders)))
-            led = known.join(leaders.select("entry", F.array_distinct(F.array(*leaders.columns[1:])).alias("leaders")), "entry")
-            candidates = led.select(F.explode("leaders").alias("a"), F.col("node").alias("b")).where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            known = led.where("not array_contains(leaders, node)")
-        links = _verified(candidates.distinct(), sets, percent)
+            leaders = known.groupBy("entry").agg(F.max(F.struct("weight", "node"))["node"].alias("a"))
+            led = known.join(leaders, "entry").where("node <> a").withColumnRenamed("node", "b")
+            compared = checkpoint(_compared(led.select("a", "b").distinct(), sets, percent))
+            differing = compared.select("a", "b", "linked", "short", F.posexplode("listed").alias("place", "token"))
+            unlinked = differing.where("not linked").select("a", "token", F.col("b").alias("other"))
+            candidates = differing.where("place < short").join(unlinked, ["a", "token"]).where("b <> other").select(F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b"))
+            links = compared.where("linked").select("a", "b").unionByName(_verified(candidates.distinct(), sets, percent))
+            index = led.join(compared.where("near").select("a", "b"), ["a", "b"], "left_anti").select("entry", F.col("b").alias("node"), "weight")
         joined = connected_components(links.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         if last:
             return joined
-        index, turn, before = known.select("entry", "node"), turn + 1, pairs
+        before = pairs
+
+
+def _with_partner(slim: DataFrame, sized: DataFrame, hashes_of: Hasher, percent: int) -> DataFrame:
+    """Texts that may be similar to another one, judged by one in ``DRAWN`` of their shingles.
+
+    A similar partner lacks few shingles of a text, so it lacks no more of those drawn.
+    """
+    drawn = shared_hashes(slim, hashes_of, earlier=False, id="id", keyer=set_keys, one_in=DRAWN)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = [len(np.unique(np.frombuffer(b"".join(h), dtype=np.int64))) for h in batch.column("hashes").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(shared, pa.int64())], ["node", "shared"])
+
+    shared = drawn.mapInArrow(count, "node long, shared long")
+    nodes = sized.where("size > 0").groupBy("node").agg(F.max("size").alias("size"), F.max("drawn").alias("drawn"), F.min("content").alias("content"))
+    lacking = F.col("drawn") - F.coalesce("shared", F.lit(0))
+    chosen = nodes.join(shared, "node", "left").where(100 * lacking <= (100 - percent) * F.col("size")).select("content").distinct()
+    return slim.join(checkpoint(chosen), F.xxhash64("text") == F.col("content"), "left_semi")
 
 
 def link_similar(docs: DataFrame, width: int = 4, percent: int = 85, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -161,11 +224,11 @@ def link_similar(docs: DataFrame, width: int = 4, percent: int = 85, id: str = "
     def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "text"):
             hashes, owner = hashes_of(texts)
-            sizes = np.bincount(owner, minlength=len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(set_keys(hashes, owner, len(texts))), pa.array(sizes, pa.int64())], ["id", "node", "size"])
+            sizes, drawn = (pa.array(np.bincount(o, minlength=len(texts)), pa.int64()) for o in (owner, owner[is_drawn(hashes, DRAWN)]))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("content"), pa.array(set_keys(hashes, owner, len(texts))), sizes, drawn], ["id", "content", "node", "size", "drawn"])
 
     slim = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    sized = checkpoint(slim.mapInArrow(size, "id long, node long, size long"))
+    sized = checkpoint(slim.withColumn("content", F.xxhash64("text")).mapInArrow(size, "id long, content long, node long, size long, drawn long"))
     nodes = sized.where("size > 0").groupBy("node").agg(F.max("size").alias("size"), F.min("id").alias("least"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +238,7 @@ def link_similar(docs: DataFrame, width: int = 4, percent: int = 85, id: str = "
             kept = pa.array([t for t, k in zip(tokens, keep, strict=True) if k], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c).filter(pa.array(keep)) for c in ("node", "size")), kept], ["node", "size", "tokens"])
 
-    shared = shared_hashes(slim, hashes_of, earlier=False, id="id", keyer=set_keys).withColumnRenamed("id", "node")
+    shared = shared_hashes(_with_partner(slim, sized, hashes_of, percent), hashes_of, earlier=False, id="id", keyer=set_keys).withColumnRenamed("id", "node")
     sets = checkpoint(shared.join(nodes, "node").select("node", "size", "hashes").mapInArrow(unpack, "node long, size long, tokens array<long>"))
     joined = _link_groups(_index(sets, percent), sets, percent)
 

@@ -41,6 +41,11 @@ def bucket_count(docs: DataFrame, text: str, size: int = BUCKET_BYTES) -> int:
     return max(MIN_BUCKETS, 1 << (total // size).bit_length())
 
 
+def is_drawn(hashes: np.ndarray, one_in: int) -> np.ndarray:
+    """Whether each hash is among the one in ``one_in`` that are judged, the same ones for every text."""
+    return (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(one_in) == 0
+
+
 def _by_id(ids: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """Packed hashes of every id; ids must be sorted."""
     edge = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(ids)] if len(ids) else []
@@ -67,16 +72,17 @@ def _judge(ids: np.ndarray, hashes: np.ndarray, earlier: bool) -> tuple[np.ndarr
     return lead, shared
 
 
-def shared_hashes(docs: DataFrame, hasher: Hasher, earlier: bool, id: str = "doc_id", text: str = "text", keyer: Keyer | None = None) -> DataFrame:
+def shared_hashes(docs: DataFrame, hasher: Hasher, earlier: bool, id: str = "doc_id", text: str = "text", keyer: Keyer | None = None, one_in: int = 1) -> DataFrame:
     """Hashes that each document shares with another one, or with one of smaller id.
 
     Returns ``id`` and ``hashes``, an array of binaries of packed unsigned 64-bit
     hashes, for documents that share any; one row for each id, in which a hash may
     come twice. Rows of equal id count as one document. Ids must not be null. With ``keyer``, a document's id
     is the key made from its hashes, so texts with equal hashes count as one;
-    ``hasher`` must then give each hash of a text once.
+    ``hasher`` must then give each hash of a text once. Of those hashes, only one
+    in ``one_in`` is judged: those that :func:`is_drawn` names.
     """
-    bits = bucket_count(docs, text).bit_length() - 1
+    bits = bucket_count(docs, text, BUCKET_BYTES * one_in).bit_length() - 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "text"):
@@ -85,7 +91,8 @@ def shared_hashes(docs: DataFrame, hasher: Hasher, earlier: bool, id: str = "doc
                 ids = keyer(hashes, owner, len(texts))
                 single = np.zeros(len(texts), dtype=bool)
                 single[np.unique(ids, return_index=True)[1]] = True
-                hashes, owner = hashes[single[owner]] & KEPT_BITS, owner[single[owner]]
+                drawn = single[owner] & is_drawn(hashes, one_in)
+                hashes, owner = hashes[drawn] & KEPT_BITS, owner[drawn]
                 order = np.argsort(hashes)
                 ids, hashes = ids[owner[order]], hashes[order]
             else:

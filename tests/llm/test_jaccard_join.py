@@ -1,3 +1,4 @@
+import random
 import re
 
 from flowsieve.llm.components import connected_components
@@ -58,3 +59,19 @@ def test_copies_in_and_across_slices(odd_docs, odd_texts):
     """A shingle found both in its own slice of text and elsewhere counts once."""
     found = link_similar(odd_docs.repartition(7).union(odd_docs))
     assert sorted(map(tuple, found.collect()), key=repr) == brute_force(odd_texts * 2)
+
+
+def test_large_group_of_changed_copies(spark, monkeypatch):
+    """Copies with few or many changes, some of them the same, link exactly when all pairs say so."""
+    monkeypatch.setattr("flowsieve.llm.jaccard_join.PAIRS_PER_ENTRY", 0)
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(150):
+        copy = list(words)
+        for _ in range(draw.randrange(8)):
+            place = draw.randrange(0, 120, 10)
+            copy[place] = draw.choice(["", "x", f"y{i}"])
+        rows.append((i, " ".join(copy[: draw.choice([120, 120, 112])])))
+    found = link_similar(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, found.collect()), key=repr) == brute_force(rows)
