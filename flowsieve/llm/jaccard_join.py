@@ -33,8 +33,8 @@ SMALL_SET = 20
 PAIRS_PER_ENTRY = 16
 #: One in so many shingles tells which documents can have a similar one at all.
 DRAWN = 4
-#: Tables of up to so many rows of two numbers are sent to all tasks.
-BROADCAST_ROWS = 250_000
+#: Tables of one or two numbers a row are sent to all tasks if they have no more rows than this, and else shuffled.
+BROADCAST_ROWS = 2_000_000
 
 
 def set_keys(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -75,11 +75,16 @@ def list_combinations(size: int, tokens: list[tuple[int, int]], percent: int) ->
     return entries
 
 
+def _sent_if_small(table: DataFrame) -> DataFrame:
+    """Compute the table, and have it broadcast in a join if it is small."""
+    table = checkpoint(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _frequent(tokens: DataFrame) -> DataFrame:
     """Tokens (node, token) held by more documents than the first class allows, as ``frequent`` (count, token) of each node."""
-    counts = checkpoint(tokens.groupBy("token").agg(F.count("*").alias("count")).where(F.col("count") > CLASSES[0][0]))
-    small = counts.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return tokens.join(F.broadcast(counts) if small else counts, "token").groupBy("node").agg(F.collect_list(F.struct("count", "token")).alias("frequent"))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("count")).where(F.col("count") > CLASSES[0][0])
+    return tokens.join(_sent_if_small(counts), "token").groupBy("node").agg(F.collect_list(F.struct("count", "token")).alias("frequent"))
 
 
 def _index(sets: DataFrame, percent: int) -> DataFrame:
@@ -200,7 +205,7 @@ def _with_partner(slim: DataFrame, sized: DataFrame, hashes_of: Hasher, percent:
     nodes = sized.where("size > 0").groupBy("node").agg(F.max("size").alias("size"), F.max("drawn").alias("drawn"), F.min("content").alias("content"))
     lacking = F.col("drawn") - F.coalesce("shared", F.lit(0))
     chosen = nodes.join(shared, "node", "left").where(100 * lacking <= (100 - percent) * F.col("size")).select("content").distinct()
-    return slim.join(checkpoint(chosen), F.xxhash64("text") == F.col("content"), "left_semi")
+    return checkpoint(slim.join(_sent_if_small(chosen), F.xxhash64("text") == F.col("content"), "left_semi"))
 
 
 def link_similar(docs: DataFrame, width: int = 4, percent: int = 85, id: str = "doc_id", text: str = "text") -> DataFrame:
