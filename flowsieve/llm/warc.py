@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsieve.llm.texts import filled, lower_ascii
+from flowsieve.session import new_work_dir
 
 LINE, BLANK = "\r\n", "\r\n\r\n"
 VERSION = "WARC/1.1"
@@ -51,15 +52,16 @@ def parse_records(records: DataFrame, record: str = "record") -> DataFrame:
     """
     text = filled(record)
     parts = records.select(headers_of(F.substring_index(text, BLANK, 1)).alias("own"), _after(text, BLANK).alias("http"))
+    parts = parts.select("own", F.substring_index("http", BLANK, 1).alias("answer"), _after(F.col("http"), BLANK).alias("body"))
     return parts.select(
         header("own", "warc-record-id").alias("record_id"),
         header("own", "warc-type").alias("kind"),
         header("own", "warc-target-uri").alias("url"),
         F.try_to_timestamp(header("own", "warc-date")).alias("captured_at"),
         header("own", "warc-payload-digest").alias("digest"),
-        F.regexp_extract("http", r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"),
-        headers_of(F.substring_index("http", BLANK, 1)).alias("headers"),
-        F.regexp_replace(_after(F.col("http"), BLANK), r"\r\n\r\n\z", "").alias("payload"),
+        F.regexp_extract("answer", r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("status"),
+        headers_of(F.col("answer")).alias("headers"),
+        F.when(F.endswith("body", F.lit(BLANK)), F.expr(f"left(body, length(body) - {len(BLANK)})")).otherwise(F.col("body")).alias("payload"),
     )
 
 
@@ -85,6 +87,13 @@ def _same_content() -> Column:
     return F.coalesce(*(F.when(own.isNotNull() & other.isNotNull(), own == other) for own, other in pairs), F.lit(True))
 
 
+def _written_once(records: DataFrame) -> DataFrame:
+    """The same rows, read from a table in the shared folder."""
+    path = new_work_dir(records.sparkSession, "records")
+    records.write.parquet(path)
+    return records.sparkSession.read.schema(records.schema).parquet(path)
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Join every revisit to the latest response captured before it under the same canonical URL.
 
@@ -99,6 +108,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``resolved``, ``changed`` if validators differ, ``missing`` without an
     earlier response, or ``other``), status, headers and payload. Revisits without
     url or time are missing; records repeated with their id count once as a source.
+
+    The records are written once to the shared folder, so none is parsed again for
+    each step that needs some of its columns.
     """
     is_full = (F.col("kind") == "response") & F.col("status").between(200, 299)
     keyed = records.withColumns({
@@ -107,6 +119,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "key": F.xxhash64(canonical_url("url")),
         "at": F.unix_micros("captured_at"),
     })
+    keyed = _written_once(keyed)
     times = keyed.where("url is not null and at is not null and (is_full and record_id is not null or is_revisit)").select(
         "key", "at", "record_id", "is_revisit", F.floor(F.col("at") / (STRETCH_SECONDS * 1_000_000)).alias("stretch"), F.when(F.col("is_full"), F.struct("at", "record_id")).alias("full")
     )

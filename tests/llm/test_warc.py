@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from flowsieve.llm import warc
 
@@ -43,6 +44,19 @@ def test_odd_records(spark):
     assert resolved(spark, []) == []
 
 
+def test_every_record_is_parsed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    records = spark.createDataFrame([(r,) for r in RECORDS], "record string").select(counted.asNondeterministic()("record").alias("record"))
+    assert len(warc.resolve_revisits(warc.parse_records(records)).collect()) == len(RECORDS)
+    assert read.value == len(RECORDS)
+
+
 def test_records_are_read_from_files(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes("".join(f"WARC/1.1\r\n{r}" for r in RECORDS).encode())
     records = warc.read_records(spark, str(tmp_path / "a.warc"))
