@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from flowsieve.operators.clean import drop_flagged, dominant_flags, fit_cleaning, sparse_flags
 from flowsieve.operators.features import selected_features
-from flowsieve.operators.models import RANDOM_FOREST
+from flowsieve.operators.models import RANDOM_FOREST, fit
 from flowsieve.operators.profile import approx_quantiles_by_label, distinct_counts
 from flowsieve.plans.detectors import detect
+from flowsieve.plans.modelling import store_vectors
 from flowsieve.plans.rules import features_by_p_value
 from flowsieve.plans.tuning import tune_classifiers
 
@@ -27,6 +28,17 @@ def test_best_setting_is_saved(flows, tmp_path):
     assert right > found[0]["mean_f1"] - 0.05
 
 
+def test_stored_vectors_give_the_same_model(spark):
+    rows = spark.createDataFrame([(i % 2, i % 5, [float(i % 7), float(i % 2 * 3 + i % 4)]) for i in range(200)], "label int, fold int, features array<double>").coalesce(1)
+    stored = store_vectors(rows)
+    try:
+        assert stored.columns == ["label", "fold", "vector"] and store_vectors(stored).columns == stored.columns
+        trees = [fit(RANDOM_FOREST, r).toDebugString.split("\n", 1)[1] for r in (rows, stored)]
+        assert trees[0] == trees[1]
+    finally:
+        stored.unpersist()
+
+
 def test_p_values_near_zero_are_ties(spark):
     """Made-up features, each one stronger than the one before; all but the first have p-values that come out as 0."""
     rows = spark.createDataFrame([(i % 2, i % 7 * 1.0, *(i % 2 * 10.0**s + i % 5 for s in (1, 2, 3))) for i in range(2000)], "label int, noise double, a double, b double, c double")
